@@ -51,7 +51,7 @@ def with_comments(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
     return df
 
 
-def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     # Group rows of a partition into few files; adaptive execution splits a
     # partition that is too large into several files of advisory size.
     return df.hint("rebalance", *partition_cols)
@@ -73,7 +73,7 @@ def write_partitioned(
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
     (
-        _balanced(df, [partition_col]).write.mode("overwrite")
+        balanced(df, [partition_col]).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(path)
@@ -108,7 +108,7 @@ def replace_partitions(
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
     (
-        _balanced(df, [partition_col]).write.mode("overwrite")
+        balanced(df, [partition_col]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -122,16 +122,25 @@ def replace_partitions(
 
 
 def read_stored(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_col: str | None = None,
+    keep_partition: bool = False,
 ) -> DataFrame:
-    """Read a stored table with its explicit schema, dropping the partition
-    column unless it is part of ``schema``.  An absent table reads as empty."""
+    """Read a stored table with its explicit schema.
+
+    A date partition column outside ``schema`` is dropped unless
+    ``keep_partition`` is set (keep it to prune partitions with a filter).
+    An absent table reads as empty with the full shape.
+    """
     full = schema
     if partition_col and partition_col not in schema.fieldNames():
         full = StructType(schema.fields + [StructField(partition_col, DateType())])
+    names = full.fieldNames() if keep_partition else schema.fieldNames()
     if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+        return spark.createDataFrame([], full).select(*names)
+    return spark.read.schema(full).parquet(path).select(*names)
 
 
 def latest_day(spark: SparkSession, path: str, partition_col: str) -> dt.date | None:
