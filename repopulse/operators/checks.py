@@ -19,3 +19,30 @@ def unique_violations(events: DataFrame, id_col: str = "id") -> DataFrame:
 def duplicate_id_count(events: DataFrame, id_col: str = "id") -> int:
     """Number of distinct ids that violate uniqueness (0 means the check passes)."""
     return unique_violations(events, id_col).count()
+
+
+def refresh_diff(incremental: DataFrame, full: DataFrame) -> DataFrame:
+    """Days where an incrementally kept daily fact and a full rebuild differ.
+
+    Days match NULL to NULL; a day on one side only shows NULLs for the
+    other.  Late rows older than the incremental mark are the usual cause.
+    """
+    inc = incremental.select(
+        F.col("report_date").alias("d_inc"),
+        F.col("active_repos_number").alias("incremental_active"),
+        F.col("create_events_number").alias("incremental_creates"),
+    )
+    ful = full.select(
+        F.col("report_date").alias("d_full"),
+        F.col("active_repos_number").alias("full_active"),
+        F.col("create_events_number").alias("full_creates"),
+    )
+    joined = inc.join(ful, inc["d_inc"].eqNullSafe(ful["d_full"]), "full_outer")
+    differs = ~(
+        F.col("incremental_active").eqNullSafe(F.col("full_active"))
+        & F.col("incremental_creates").eqNullSafe(F.col("full_creates"))
+    )
+    return joined.where(differs).select(
+        F.coalesce("d_inc", "d_full").alias("report_date"),
+        "incremental_active", "full_active", "incremental_creates", "full_creates",
+    )

@@ -205,6 +205,16 @@ def full_refresh_daily_activity(
     return rows
 
 
+def high_water_filter(
+    spark: SparkSession, source: DataFrame, target_path: str, partition_col: str = "report_date"
+) -> DataFrame:
+    """Rows of ``source`` an incremental run of the target would recompute:
+    those whose UTC day is on or after the target's latest stored day
+    (1900-01-01 when the target is empty or absent)."""
+    mark = store.latest_day(spark, target_path, partition_col) or T.EMPTY_MARK
+    return events.on_or_after(source, mark)
+
+
 def _summary(spark: SparkSession, rows: dict[str, int], duplicates: int) -> DataFrame:
     data = [(t, rows[t], duplicates if t == FLAT_EVENTS else None) for t in TABLES]
     return spark.createDataFrame(data, "table_name string, rows bigint, duplicate_ids bigint")
@@ -284,3 +294,48 @@ def refresh_warehouse(
             register(spark, root, table, f"{catalog_prefix}{table}")
     rows = {t: store.stored_rows(spark, table_path(root, t)) for t in TABLES}
     return _summary(spark, rows, flat_duplicates)
+
+
+def build_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full warehouse build from the loaded Create events and the snapshot,
+    into a fresh folder under the checkpoint root."""
+    from repopulse.session import scratch_dir
+    from repopulse.sources import tables
+
+    raw = events.create_events(tables.archive_events(spark, tables_dir))
+    root = scratch_dir(spark, "warehouse")
+    return build_warehouse(spark, raw, tables.repo_langs(spark, tables_dir), root, _catalog_prefix(root))
+
+
+BUILD_WAREHOUSE_SQL = """
+WITH c AS (SELECT * FROM archive_events WHERE type = 'CreateEvent'),
+langs AS (SELECT repo_name, l.name AS language_name
+          FROM (SELECT repo_name, unnest(language) AS l FROM repo_langs))
+SELECT 'flat_events' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (SELECT id FROM c WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS duplicate_ids
+FROM c
+UNION ALL SELECT 'repo_languages', CAST(count(*) AS BIGINT), NULL FROM langs
+UNION ALL SELECT 'daily_activity', CAST(count(DISTINCT CAST(timezone('UTC', created_at) AS DATE))
+                 + max(CASE WHEN created_at IS NULL THEN 1 ELSE 0 END) AS BIGINT), NULL FROM c
+UNION ALL SELECT 'daily_language_activity', CAST(count(*) AS BIGINT), NULL FROM (
+  SELECT DISTINCT CAST(timezone('UTC', c.created_at) AS DATE), l.language_name
+  FROM c JOIN langs l ON c.repo.name = l.repo_name WHERE l.language_name IS NOT NULL)
+"""
+
+
+def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the daily activity table completely and return it as stored."""
+    from repopulse.session import scratch_dir
+    from repopulse.sources import tables
+
+    raw = events.create_events(tables.archive_events(spark, tables_dir))
+    path = scratch_dir(spark, DAILY_ACTIVITY)
+    full_refresh_daily_activity(spark, raw, path, _catalog_prefix(path) + DAILY_ACTIVITY)
+    # A second run must leave the same table.
+    full_refresh_daily_activity(spark, raw, path)
+    return store.read_stored(spark, path, schemas.DAILY_ACTIVITY, "report_date")
+
+
+def _catalog_prefix(path: str) -> str:
+    """A catalog-safe table-name prefix unique to a warehouse folder."""
+    return "wh_" + "".join(ch if ch.isalnum() else "_" for ch in path.rsplit("/", 1)[-1]) + "_"
