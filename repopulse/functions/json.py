@@ -51,11 +51,16 @@ def _kind(v: Column, path: str) -> Column:
     return F.when(value.isNotNull() & ~F.is_variant_null(value), F.schema_of_variant(value))
 
 
+def is_blank(line: str | Column = "line") -> Column:
+    """Empty or white space only."""
+    return _col(line).rlike(r"^\s*$")
+
+
 def _is_object(line: Column, v: Column) -> Column:
     # A parsed value whose text starts with '{' is an object; requiring the
-    # trimmed text to end with '}' rejects trailing text after the object,
+    # stripped text to end with '}' rejects trailing text after the object,
     # which the parser itself tolerates.
-    text = F.trim(line)
+    text = F.regexp_replace(line, r"^\s+|\s+$", "")
     return v.isNotNull() & text.startswith("{") & text.endswith("}")
 
 
@@ -84,7 +89,7 @@ def reason(line: str | Column = "line", v: str | Column | None = None) -> Column
         ids_ok = ids_ok & (kind.isNull() | (kind == "BIGINT"))
     fields_ok = (id_kind.isNull() | (id_kind == "STRING")) & created_ok & ids_ok
     return (
-        F.when(F.trim(line) == "", F.lit(BLANK))
+        F.when(is_blank(line), F.lit(BLANK))
         .when(~_is_object(line, v), F.lit(MALFORMED))
         .when(type_value.isNull(), F.lit(NO_TYPE))
         .when(F.is_variant_null(type_value), F.lit(NULL_TYPE))

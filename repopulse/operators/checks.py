@@ -46,3 +46,22 @@ def refresh_diff(incremental: DataFrame, full: DataFrame) -> DataFrame:
         F.coalesce("d_inc", "d_full").alias("report_date"),
         "incremental_active", "full_active", "incremental_creates", "full_creates",
     )
+
+
+def multiset_diff(left: DataFrame, right: DataFrame, keys: list[str], value: str = "line") -> DataFrame:
+    """Compare two collections of lines per key as multisets.
+
+    Returns per key present on either side: left and right line counts
+    (``hourly_lines``, ``compacted_lines``), ``missing`` (left copies
+    absent on the right) and ``extra`` (the reverse).  Lines are counted
+    per (key, line) first, so repeated lines cost one row each.
+    """
+    lc = left.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("l"))
+    rc = right.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("r"))
+    both = lc.join(rc, [*keys, value], "full_outer").fillna(0, ["l", "r"])
+    return both.groupBy(*keys).agg(
+        F.sum("l").cast("bigint").alias("hourly_lines"),
+        F.sum("r").cast("bigint").alias("compacted_lines"),
+        F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))).cast("bigint").alias("missing"),
+        F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))).cast("bigint").alias("extra"),
+    )

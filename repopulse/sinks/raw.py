@@ -104,7 +104,7 @@ def load(
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    written = {(p[0], p[1]) for p in (obs.get.get("parts") or [])}
+    written = {(p[0], p[1]) for p in (store.observed_metrics(obs).get("parts") or [])}
     days = sorted(declared | {T.as_date(s) for _, s in written if s is not None})
     if mode == REPLACE_SOURCE_DAY:
         _drop_stale(spark, path, days, written)

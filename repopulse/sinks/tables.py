@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -38,9 +39,18 @@ def _observed(df: DataFrame, partition_col: str | None) -> tuple[DataFrame, Obse
     return df.observe(obs, *metrics), obs
 
 
+def observed_metrics(obs: Observation) -> dict:
+    """Metrics of a finished action; empty when Spark pruned a provably empty
+    plan, observation included, before running it."""
+    try:
+        return obs.get
+    except Py4JJavaError:
+        return {}
+
+
 def _result(obs: Observation) -> WriteResult:
-    got = obs.get
-    return WriteResult(int(got.get("rows", 0)), set(got.get("parts", []) or []))
+    got = observed_metrics(obs)
+    return WriteResult(int(got.get("rows", 0) or 0), set(got.get("parts", []) or []))
 
 
 def with_comments(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
