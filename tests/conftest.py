@@ -10,7 +10,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from repopulse.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from repopulse.session import build_session
+
     session = build_session(
         "local[4]",
         app_name="repopulse-tests",
