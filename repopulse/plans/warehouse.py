@@ -109,7 +109,7 @@ def _write_full(spark: SparkSession, df: DataFrame, root: str, table: str) -> in
     if table == FLAT_EVENTS:
         return store.write_partitioned(df, path, "event_date", "created_at", comments).rows
     if table in PARTITION_OF:
-        return store.write_partitioned(df, path, PARTITION_OF[table], comments=comments).rows
+        return store.write_partitioned(df, path, PARTITION_OF[table], comments=comments, small=True).rows
     return store.write_whole(df, path, comments).rows
 
 
@@ -159,11 +159,12 @@ def refresh_daily_activity(
     if mark is None:
         return store.write_partitioned(
             activity.daily_activity(source), path, "report_date",
-            comments=COLUMN_DESCRIPTIONS[DAILY_ACTIVITY],
+            comments=COLUMN_DESCRIPTIONS[DAILY_ACTIVITY], small=True,
         ).rows
     fresh = activity.daily_activity(events.on_or_after(source, mark))
     return store.replace_partitions(
-        spark, fresh, path, "report_date", since=mark, comments=COLUMN_DESCRIPTIONS[DAILY_ACTIVITY]
+        spark, fresh, path, "report_date", since=mark, comments=COLUMN_DESCRIPTIONS[DAILY_ACTIVITY],
+        small=True,
     ).rows
 
 
@@ -179,9 +180,11 @@ def refresh_language_activity(
     comments = COLUMN_DESCRIPTIONS[DAILY_LANGUAGE_ACTIVITY]
     if mark is None:
         fact = activity.daily_language_activity(source, repo_langs)
-        return store.write_partitioned(fact, path, "report_date", comments=comments).rows
+        return store.write_partitioned(fact, path, "report_date", comments=comments, small=True).rows
     fact = activity.daily_language_activity(events.on_or_after(source, mark), repo_langs)
-    return store.replace_partitions(spark, fact, path, "report_date", since=mark, comments=comments).rows
+    return store.replace_partitions(
+        spark, fact, path, "report_date", since=mark, comments=comments, small=True
+    ).rows
 
 
 def full_refresh_daily_activity(
@@ -194,7 +197,7 @@ def full_refresh_daily_activity(
     """
     rows = store.write_partitioned(
         activity.daily_activity(source), path, "report_date",
-        comments=COLUMN_DESCRIPTIONS[DAILY_ACTIVITY],
+        comments=COLUMN_DESCRIPTIONS[DAILY_ACTIVITY], small=True,
     ).rows
     if catalog_name:
         spark.sql(f"DROP TABLE IF EXISTS {catalog_name}")

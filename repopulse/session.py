@@ -26,6 +26,12 @@ RUNTIME_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
+# Local disk only: skip the .crc side files Hadoop's checksummed local file
+# system writes next to every data file.
+LOCAL_HADOOP_SETTINGS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -33,6 +39,10 @@ def configure(spark: SparkSession) -> SparkSession:
     settings = dict(RUNTIME_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         settings.update(LOCAL_SETTINGS)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for key, value in LOCAL_HADOOP_SETTINGS.items():
+            if hadoop.get(key) != value:
+                hadoop.set(key, value)
     for key, value in settings.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

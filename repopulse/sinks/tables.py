@@ -61,9 +61,19 @@ def with_comments(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
     return df
 
 
-def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    # Group rows of a partition into few files; adaptive execution splits a
-    # partition that is too large into several files of advisory size.
+def balanced(df: DataFrame, partition_cols: list[str], small: bool = False) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    Large tables use a rebalance: rows of a partition go to few files, and
+    adaptive execution splits a partition that is too large (a hot day)
+    into several files of advisory size.  ``small`` tables (a few rows per
+    partition, such as daily facts) are hash-spread over a fixed number of
+    writers, one file per partition, without a single-task bottleneck.
+    """
+    if small:
+        spark = df.sparkSession
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(writers, *partition_cols)
     return df.hint("rebalance", *partition_cols)
 
 
@@ -73,17 +83,18 @@ def write_partitioned(
     partition_col: str,
     day_of: str | None = None,
     comments: dict[str, str] | None = None,
+    small: bool = False,
 ) -> WriteResult:
     """Replace the whole table at ``path``, partitioned by ``partition_col``.
 
     With ``day_of``, the partition column is derived as the UTC day of that
-    timestamp column.
+    timestamp column.  ``small`` marks tables with a few rows per partition.
     """
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
     (
-        balanced(df, [partition_col]).write.mode("overwrite")
+        balanced(df, [partition_col], small).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(path)
@@ -106,6 +117,7 @@ def replace_partitions(
     since: dt.date | None = None,
     day_of: str | None = None,
     comments: dict[str, str] | None = None,
+    small: bool = False,
 ) -> WriteResult:
     """Replace the partitions present in ``df``; delete stale ones from ``since`` on.
 
@@ -118,7 +130,7 @@ def replace_partitions(
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
     (
-        balanced(df, [partition_col]).write.mode("overwrite")
+        balanced(df, [partition_col], small).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

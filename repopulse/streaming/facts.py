@@ -79,7 +79,7 @@ def _apply_daily(state_path: str, fact_path: str) -> Callable[[DataFrame, int],
             F.count_distinct("repo_id").alias("active_repos_number"),
             F.sum("n").cast("bigint").alias("create_events_number"),
         )
-        store.replace_partitions(spark, fact, fact_path, "report_date")
+        store.replace_partitions(spark, fact, fact_path, "report_date", small=True)
 
     return apply
 
@@ -97,7 +97,7 @@ def _apply_language(state_path: str, fact_path: str, repo_languages: DataFrame)
             F.col("event_date").alias("report_date"), "language_name"
         ).agg(F.count_distinct("repo_id").alias("active_repos_number"))
         # Stored pairs only grow, so a touched day never loses a language row.
-        store.replace_partitions(spark, fact, fact_path, "report_date")
+        store.replace_partitions(spark, fact, fact_path, "report_date", small=True)
 
     return apply
 
