@@ -33,6 +33,22 @@ def manifest(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> D
     return hours.select(T.archive_name("source_date", "source_hour").alias("file_name"), "source_date", "source_hour")
 
 
+def manifest_for_listing(listing: DataFrame) -> DataFrame:
+    """The manifest over the span of days that a listing's hourly names cover.
+
+    The span is one aggregate row; the expansion into days and hours stays
+    in Spark.
+    """
+    hourly = listing.where(F.col("file_name").rlike(T.ARCHIVE_NAME_PATTERN))
+    span = hourly.agg(
+        F.min(T.source_date("file_name", strict=True)).alias("lo"),
+        F.max(T.source_date("file_name", strict=True)).alias("hi"),
+    )
+    days = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("source_date"))
+    hours = days.select("source_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("source_hour"))
+    return hours.select(T.archive_name("source_date", "source_hour").alias("file_name"), "source_date", "source_hour")
+
+
 def landing_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Files present in a landing folder: file_name, size_bytes, modified_at.
 

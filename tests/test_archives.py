@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql, duck
 
 CASES = [
     (AR.missing_archives_job, AR.MISSING_ARCHIVES_SQL),
+    (AR.archive_manifest_job, AR.ARCHIVE_MANIFEST_SQL),
     (AR.archive_arrival_lag_job, AR.ARCHIVE_ARRIVAL_LAG_SQL),
     (AR.late_event_report_job, AR.LATE_EVENT_REPORT_SQL),
     (AR.unknown_field_report_job, AR.UNKNOWN_FIELD_REPORT_SQL),
