@@ -226,7 +226,7 @@ def _summary(spark: SparkSession, rows: dict[str, int], duplicates: int) -> Data
 def _quality(spark: SparkSession, root: str, results: list[tuple[str, str, int]]) -> None:
     """Keep the run's check results next to the tables they describe."""
     df = spark.createDataFrame(results, "table_name string, check_name string, violations bigint")
-    df.withColumn("checked_at", F.current_timestamp()).write.mode("overwrite").parquet(
+    df.withColumn("checked_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(
         table_path(root, "quality_checks")
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -49,6 +51,30 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def spread_writers(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, keep a partitioned write's shuffle spread over the
+    cores while it runs, instead of letting adaptive execution merge a small
+    shuffle into one writer task that opens every partition file in turn.
+
+    Clusters keep adaptive execution's byte-based sizing, which also splits
+    a hot partition across writers.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    if not spark.sparkContext.master.startswith("local"):
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "repopulse",

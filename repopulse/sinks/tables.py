@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from repopulse.functions import time as T
+from repopulse.session import spread_writers
 from repopulse.sinks import fs
 
 
@@ -93,12 +94,13 @@ def write_partitioned(
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
-    (
-        balanced(df, [partition_col], small).write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    with spread_writers(df.sparkSession):
+        (
+            balanced(df, [partition_col], small).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
     return _result(obs)
 
 
@@ -129,12 +131,13 @@ def replace_partitions(
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
-    (
-        balanced(df, [partition_col], small).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    with spread_writers(spark):
+        (
+            balanced(df, [partition_col], small).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
     result = _result(obs)
     if since is not None:
         for value in fs.partition_values(spark, path, partition_col):
