@@ -98,3 +98,15 @@ def unescape(value: str) -> str:
     from urllib.parse import unquote
 
     return unquote(value)
+
+
+def arrow_filesystem(uri: str):
+    """A pyarrow file system and path for a storage URI or local path.
+
+    Used inside tasks, where Spark's JVM file system is not reachable.
+    """
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return pafs.FileSystem.from_uri(uri.rstrip("/"))

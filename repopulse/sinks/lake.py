@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import json as J
 from repopulse.functions import time as T
-from repopulse.session import spread_writers
+from repopulse.session import ship_package, spread_writers
 from repopulse.sinks import fs
 from repopulse.sources import archive
 
@@ -170,3 +170,48 @@ def union_days(lines: DataFrame, out_dir: str) -> None:
             .partitionBy("source_date")
             .text(out_dir)
         )
+
+
+def _group_file_writer(out_dir: str, name_col: str, order_col: str, line_col: str, compress: bool):
+    def write(group):
+        import gzip as gz
+        import uuid as uid
+
+        import pandas as pd
+
+        group = group.sort_values(order_col, kind="stable")
+        name = str(group[name_col].iloc[0])
+        body = "".join(f"{line}\n" for line in group[line_col]).encode("utf-8")
+        data = gz.compress(body, compresslevel=5) if compress else body
+        filesystem, root = fs.arrow_filesystem(out_dir)
+        tmp = f"{root}/.{name}.{uid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(tmp, compression=None) as out:
+            out.write(data)
+        filesystem.move(tmp, f"{root}/{name}")
+        return pd.DataFrame({"file_name": [name], "bytes": [len(data)]})
+
+    return write
+
+
+def write_line_files(
+    lines: DataFrame,
+    out_dir: str,
+    name_col: str = "file_name",
+    order_col: str = "line_no",
+    line_col: str = "line",
+    compress: bool = True,
+) -> DataFrame:
+    """Write one file per ``name_col`` value, named by it, holding its lines in
+    ``order_col`` order (gzip level 5 when ``compress``).
+
+    Each file is written by one task under a temporary name and renamed, so
+    files appear whole; files are written in parallel.  Returns
+    (file_name, bytes) per file once evaluated.  A file's lines are held in
+    one task, so this suits hourly archives, not unbounded groups.
+    """
+    spark = lines.sparkSession
+    ship_package(spark)
+    fs.mkdirs(spark, out_dir)
+    return lines.select(name_col, order_col, line_col).groupBy(name_col).applyInPandas(
+        _group_file_writer(out_dir, name_col, order_col, line_col, compress), "file_name string, bytes bigint"
+    )

@@ -54,11 +54,17 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_EVENTS).parquet(path).select(*schemas.RAW_EVENTS.fieldNames())
 
 
-def _source_day_counts(spark: SparkSession, path: str) -> dict[dt.date, int]:
-    """Stored rows per source day; answered from Parquet footers."""
+def _source_day_counts(spark: SparkSession, path: str, days: set[dt.date] | None = None) -> dict[dt.date, int]:
+    """Stored rows per source day (of ``days`` only, by partition pruning,
+    when given); answered from Parquet footers."""
     if not fs.exists(spark, path):
         return {}
-    counts = read_raw(spark, path).groupBy("source_date").count().collect()
+    stored = read_raw(spark, path)
+    if days is not None:
+        if not days:
+            return {}
+        stored = stored.where(F.col("source_date").isin(sorted(days)))
+    counts = stored.groupBy("source_date").count().collect()
     return {r["source_date"]: r["count"] for r in counts}
 
 
@@ -89,7 +95,10 @@ def load(
     if mode not in LOAD_MODES:
         raise ValueError(f"Unknown load mode: {mode}")
     declared = {T.as_date(d) for d in source_days} if source_days is not None else set()
-    before = _source_day_counts(spark, path)
+    rows_before = store.stored_rows(spark, path)
+    # Without declared days the batch's days are unknown until written, so
+    # every stored day is counted once beforehand.
+    before = _source_day_counts(spark, path, declared if source_days is not None else None)
     obs = Observation()
     observed = batch.select(*schemas.RAW_EVENTS.fieldNames()).observe(
         obs,
@@ -110,9 +119,9 @@ def load(
     days = sorted(declared | {T.as_date(s) for _, s in written if s is not None})
     if mode == REPLACE_SOURCE_DAY:
         _drop_stale(spark, path, days, written)
-    after = _source_day_counts(spark, path)
+    after = _source_day_counts(spark, path, set(days))
     audit = []
-    total = 0 if mode == OVERWRITE else sum(before.values())
+    total = 0 if mode == OVERWRITE else rows_before
     for d in days:
         if mode == APPEND:
             batch_rows = after.get(d, 0) - before.get(d, 0)
@@ -129,11 +138,13 @@ def load(
 
 def _drop_stale(spark: SparkSession, path: str, days: list[dt.date], written: set) -> None:
     """Delete (event_date, source_date) partitions of reloaded days that the
-    new batch did not write."""
-    for d in days:
-        for entry in fs.glob(spark, f"{path}/event_date=*/source_date={d.isoformat()}"):
-            event_dir = entry.path.rstrip("/").rsplit("/", 2)[-2]
-            value = fs.unescape(event_dir.split("=", 1)[1])
-            key = (None if value == fs.NULL_PARTITION else value, d.isoformat())
-            if key not in written:
-                fs.delete(spark, entry.path)
+    new batch did not write.  One listing covers every leaf partition."""
+    wanted = {d.isoformat() for d in days}
+    for entry in fs.glob(spark, f"{path}/event_date=*/source_date=*"):
+        event_dir, source_dir = entry.path.rstrip("/").rsplit("/", 2)[-2:]
+        source = fs.unescape(source_dir.split("=", 1)[1])
+        if source not in wanted:
+            continue
+        value = fs.unescape(event_dir.split("=", 1)[1])
+        if (None if value == fs.NULL_PARTITION else value, source) not in written:
+            fs.delete(spark, entry.path)

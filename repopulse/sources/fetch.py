@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.functions.time import as_date
 from repopulse.session import ship_package
+from repopulse.sinks import fs
 from repopulse.sources import archive
 
 STATUS_SCHEMA = "file_name string, landed boolean, bytes bigint"
@@ -27,9 +28,7 @@ CHUNK = 8 * 1024 * 1024
 
 
 def _filesystem(uri: str):
-    from pyarrow import fs as pafs
-
-    return pafs.FileSystem.from_uri(uri)
+    return fs.arrow_filesystem(uri)
 
 
 def _open_source(base: str, name: str):
