@@ -163,3 +163,15 @@ def dedup_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.dedup_events(tables.archive_events(spark, tables_dir))
 
 
+
+
+# Rows of each id from its earliest archive file: the rows dedup_events may keep.
+DEDUP_CANDIDATES_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, rank() OVER (
+    PARTITION BY id
+    ORDER BY CAST(regexp_extract(source_file, '^(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE),
+             CAST(regexp_extract(source_file, '-(\\d+)\\.json\\.gz$', 1) AS INTEGER)) AS rk
+  FROM archive_events)
+WHERE rk = 1
+"""

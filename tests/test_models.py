@@ -18,8 +18,25 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_model_matches_sql(spark, data_dir, folder, job, sql):
     tables_dir = str(data_dir / folder)
     assert_matches_sql(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedup_keeps_a_row_from_the_earliest_file(spark, data_dir, folder):
+    from tests.helpers import rows_of_spark
+
+    tables_dir = str(data_dir / folder)
+    con = duck(tables_dir)
+    from tests.helpers import _norm
+
+    candidates = {}
+    for row in con.execute(models.DEDUP_CANDIDATES_SQL).fetchall():
+        candidates.setdefault(row[0], set()).add(tuple(_norm(v) for v in row))
+    got = rows_of_spark(models.dedup_events_job(spark, tables_dir))
+    assert len(got) == len(candidates)
+    for row in got:
+        assert row in candidates[row[0]]
