@@ -88,7 +88,7 @@ def ingest_days(
 
     loaded: dict[dt.date, tuple[int, int]] = {}
     if paths:
-        # 2. One pass over the archives: every line with its verdict.
+        # 2. One pass over the archives: every line with its classification.
         staging = f"{state_dir}/staging-{uuid.uuid4().hex[:12]}"
         lines = archive.classify(archive.read_lines(spark, paths)).select(
             "file_name", T.source_date("file_name").alias("source_date"), "type", "reason", "line"

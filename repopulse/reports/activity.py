@@ -388,7 +388,7 @@ def bot_activity_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bot_activity_share(_loaded(spark, tables_dir))
 
 
-# Reference SQL over views named after the tables ------------------------------------
+# Equivalent SQL over views named after the tables ------------------------------------
 
 _DAILY = """
 daily AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS report_date,

@@ -242,7 +242,7 @@ def unmatched_language_repos_job(spark: SparkSession, tables_dir: str) -> DataFr
     return unmatched_language_repos(events.create_events(loaded), tables.repo_langs(spark, tables_dir))
 
 
-# Reference SQL -----------------------------------------------------------------------------
+# Equivalent SQL -----------------------------------------------------------------------------
 
 _PAIRS = """
 langs AS (SELECT repo_name, l.name AS language_name

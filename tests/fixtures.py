@@ -1,4 +1,4 @@
-"""A small hand-worked event set with known answers.
+"""A small hand-worked event set with known answers, made up for the tests.
 
 Event n has actor (n, 'u<n>'); events 1 and 2 belong to organisation
 (100, 'acme').  Batch 2 arrives later: one row on the high-water day, one on

@@ -1,4 +1,4 @@
-"""Archive-feed reports against SQL, and line verdicts against plain Python."""
+"""Archive-feed reports against SQL, and line classifications against plain Python."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""The warehouse models against their reference SQL, on clean and odd tables."""
+"""The warehouse models against their equivalent SQL, on clean and odd tables."""
 
 import pytest
 

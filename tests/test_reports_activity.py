@@ -1,4 +1,4 @@
-"""Activity reports against their reference SQL, plus checks without SQL."""
+"""Activity reports against their equivalent SQL, plus checks without SQL."""
 
 import numpy as np
 import pytest

@@ -1,4 +1,4 @@
-"""Language reports against their reference SQL."""
+"""Language reports against their equivalent SQL."""
 
 import pytest
 
