@@ -120,21 +120,32 @@ def _mark(spark: SparkSession, root: str, table: str, since: dt.date | str | Non
 
 
 def refresh_events(
-    spark: SparkSession, raw: DataFrame, root: str, since: dt.date | str | None = None
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    since: dt.date | str | None = None,
+    check: bool = False,
 ) -> int:
     """Refresh ``flat_events`` from its high-water day (or ``since``) on.
 
-    A missing table is built in full.  Returns the rows written.
+    A missing table is built in full.  With ``check``, id uniqueness of the
+    stored table is checked afterwards and kept with the warehouse's
+    quality checks.  Returns the rows written.
     """
     mark = _mark(spark, root, FLAT_EVENTS, since)
     flat = events.flatten_events(raw)
     if mark is None:
-        return _write_full(spark, flat, root, FLAT_EVENTS)
-    fresh = events.on_or_after(flat, mark)
-    return store.replace_partitions(
-        spark, fresh, table_path(root, FLAT_EVENTS), "event_date", since=mark,
-        day_of="created_at", comments=COLUMN_DESCRIPTIONS[FLAT_EVENTS],
-    ).rows
+        rows = _write_full(spark, flat, root, FLAT_EVENTS)
+    else:
+        fresh = events.on_or_after(flat, mark)
+        rows = store.replace_partitions(
+            spark, fresh, table_path(root, FLAT_EVENTS), "event_date", since=mark,
+            day_of="created_at", comments=COLUMN_DESCRIPTIONS[FLAT_EVENTS],
+        ).rows
+    if check:
+        duplicates = checks.duplicate_id_count(read(spark, root, FLAT_EVENTS))
+        _quality(spark, root, [(FLAT_EVENTS, "unique_id", duplicates)])
+    return rows
 
 
 def _fact_source(spark: SparkSession, root: str, mark: dt.date | None) -> DataFrame:

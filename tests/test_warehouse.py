@@ -95,3 +95,28 @@ def test_descriptions_are_stored(spark, workdir):
     assert "comment" in schema["active_repos_number"].metadata
     table = spark.catalog.getTable("described_daily_activity")
     assert table.description == wh.TABLE_DESCRIPTIONS[wh.DAILY_ACTIVITY]
+
+
+def test_shift_analyses_on_the_full_build(spark, workdir):
+    from repopulse.reports.activity import activity_shift
+    from repopulse.reports.languages import language_shift
+
+    both = events.create_events(fixtures.archive_events(spark, (1, 2)))
+    wh.build_warehouse(spark, both, fixtures.repo_langs(spark), workdir)
+    daily = wh.read(spark, workdir, wh.DAILY_ACTIVITY)
+    shift = {r.period: (r.days, r.mean_active_repos, r.mean_create_events)
+             for r in activity_shift(daily, "2020-03-11").collect()}
+    assert shift == {"before": (1, 3.0, 4.0), "after": (2, 2.5, 3.0)}
+    rows = language_shift(wh.read(spark, workdir, wh.DAILY_LANGUAGE_ACTIVITY), daily, "2020-03-11").collect()
+    assert [(r.language_name, r.before, r.after, r.growth) for r in rows] == [
+        ("C", 1.0, 0.5, -0.5), ("Python", 2.0, 1.0, -0.5), ("Rust", 0.0, 0.0, None),
+    ]
+
+
+def test_flat_refresh_records_uniqueness(spark, workdir):
+    both = events.create_events(fixtures.archive_events(spark, (1, 2)))
+    wh.refresh_events(spark, both, workdir, check=True)
+    wh.refresh_events(spark, both, workdir, check=True)
+    checked = spark.read.parquet(wh.table_path(workdir, "quality_checks")).collect()
+    assert [(r.table_name, r.violations) for r in checked] == [("flat_events", 0)]
+    assert wh.read(spark, workdir, wh.FLAT_EVENTS).count() == 10
