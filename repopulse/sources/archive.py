@@ -55,11 +55,10 @@ def landing_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
     Listed through the storage's file-system API; zero-byte files are kept
     so they can be reported as empty.
     """
-    rows = []
-    jvm_entries = fs.list_dir(spark, landing_dir)
-    for e in jvm_entries:
-        if not e.is_dir and not e.name.startswith((".", "_")):
-            rows.append((e.name, e.size))
+    rows = [
+        (e.name, e.size) for e in fs.list_dir(spark, landing_dir)
+        if not e.is_dir and not e.name.startswith((".", "_"))
+    ]
     return spark.createDataFrame(rows, "file_name string, size_bytes bigint")
 
 
