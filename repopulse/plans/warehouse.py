@@ -306,7 +306,7 @@ def refresh_warehouse(
     if catalog_prefix:
         for table in TABLES:
             register(spark, root, table, f"{catalog_prefix}{table}")
-    rows = {t: store.stored_rows(spark, table_path(root, t)) for t in TABLES}
+    rows = {t: read(spark, root, t).count() for t in TABLES}
     return _summary(spark, rows, flat_duplicates)
 
 

@@ -95,7 +95,7 @@ def load(
     if mode not in LOAD_MODES:
         raise ValueError(f"Unknown load mode: {mode}")
     declared = {T.as_date(d) for d in source_days} if source_days is not None else set()
-    rows_before = store.stored_rows(spark, path)
+    rows_before = read_raw(spark, path).count()
     # Without declared days the batch's days are unknown until written, so
     # every stored day is counted once beforehand.
     before = _source_day_counts(spark, path, declared if source_days is not None else None)

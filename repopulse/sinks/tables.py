@@ -181,11 +181,10 @@ def latest_day(spark: SparkSession, path: str, partition_col: str) -> dt.date |
     return max(days) if days else T.EMPTY_MARK
 
 
-def stored_rows(spark: SparkSession, path: str) -> int:
-    """Rows of a stored table (Parquet footers answer this without a data scan)."""
-    if not fs.exists(spark, path):
-        return 0
-    return spark.read.parquet(path).count()
+def stored_rows(spark: SparkSession, path: str, schema: StructType, partition_col: str | None = None) -> int:
+    """Rows of a stored table (Parquet footers answer this without a data
+    scan); an absent or empty folder holds 0 rows."""
+    return read_stored(spark, path, schema, partition_col).count()
 
 
 def partition_filter(partition_col: str, since: dt.date) -> Column:
