@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
 import zipfile
@@ -131,17 +132,28 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
-    Needed only where Python runs inside tasks (the archive fetch).  The
-    package is zipped once per application and distributed by Spark, as
-    ``--py-files`` would.
+    Needed only where Python runs inside tasks.  The package is zipped once
+    per application and added with ``addPyFile``, as ``--py-files`` would;
+    on a cluster the zip is placed in the shared checkpoint folder.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
-    target = Path(tempfile.mkdtemp(prefix="repopulse-pyfiles-")) / "repopulse.zip"
-    with zipfile.ZipFile(target, "w") as archive:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
-    sc.addPyFile(str(target))
+    if sc.master.startswith("local"):
+        target = str(Path(tempfile.mkdtemp(prefix="repopulse-pyfiles-")) / "repopulse.zip")
+        Path(target).write_bytes(buffer.getvalue())
+    else:
+        from repopulse.sinks.fs import arrow_filesystem
+
+        target = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex[:12]}/repopulse.zip"
+        filesystem, path = arrow_filesystem(target)
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path, compression=None) as out:
+            out.write(buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
