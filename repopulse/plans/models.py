@@ -31,7 +31,7 @@ def flat_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FLAT_EVENTS_SQL = """
-SELECT id, created_at, type, repo.name AS repo_name, repo.id AS repo_id,
+SELECT id, timezone('UTC', created_at) AS created_at, type, repo.name AS repo_name, repo.id AS repo_id,
        org.login AS org_login, org.id AS org_id, actor.login AS actor_login, actor.id AS actor_id
 FROM archive_events WHERE type = 'CreateEvent'
 """
@@ -60,7 +60,7 @@ WITH langs AS (
   SELECT repo_name, l.name AS language_name
   FROM (SELECT repo_name, unnest(language) AS l FROM repo_langs)
 )
-SELECT e.id, e.created_at, e.repo.name AS repo_name, e.repo.id AS repo_id, l.language_name
+SELECT e.id, timezone('UTC', e.created_at) AS created_at, e.repo.name AS repo_name, e.repo.id AS repo_id, l.language_name
 FROM archive_events e LEFT JOIN langs l ON e.repo.name = l.repo_name
 WHERE e.type = 'CreateEvent'
 """
@@ -122,7 +122,8 @@ def filter_event_types_job(
 
 
 FILTER_EVENT_TYPES_SQL = """
-SELECT * FROM archive_events WHERE type IN ('CreateEvent', 'PushEvent')
+SELECT * REPLACE (timezone('UTC', created_at) AS created_at)
+FROM archive_events WHERE type IN ('CreateEvent', 'PushEvent')
 """
 
 

@@ -89,7 +89,7 @@ g AS (SELECT actor.id AS actor_id, created_at, repo.id AS rid,
       FROM e),
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY actor_id ORDER BY created_at
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
-SELECT actor_id, min(created_at) AS session_start, max(created_at) AS session_end,
+SELECT actor_id, timezone('UTC', min(created_at)) AS session_start, timezone('UTC', max(created_at)) AS session_end,
        CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT rid) AS BIGINT) AS repos
 FROM s GROUP BY actor_id, sid
 """
