@@ -90,8 +90,16 @@ def with_repo_id(events: DataFrame) -> DataFrame:
 
 
 def on_or_after(events: DataFrame, mark: str | dt.date, ts: str = "created_at") -> DataFrame:
-    """Rows whose UTC day is on or after ``mark``; NULL times never qualify."""
-    return events.where(T.day(ts) >= F.lit(T.as_date(mark)))
+    """Rows whose UTC day is on or after ``mark``; NULL times never qualify.
+
+    On the raw table, whose ``event_date`` partition column is that day,
+    the same condition on ``event_date`` lets Spark skip older partitions.
+    """
+    mark = F.lit(T.as_date(mark))
+    condition = T.day(ts) >= mark
+    if "event_date" in events.columns:
+        condition = (F.col("event_date") >= mark) & condition
+    return events.where(condition)
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

@@ -82,3 +82,14 @@ def test_dedup_keeps_earliest_delivery(spark):
     df = spark.createDataFrame(rows, schemas.ARCHIVE_EVENTS)
     kept = {r.id: r.source_file for r in events.dedup_events(df).collect()}
     assert kept == {"7": "2020-03-01-2.json.gz", "8": "2020-03-02-0.json.gz"}
+
+
+def test_refresh_from_raw_table_prunes_old_event_days(spark, workdir):
+    from repopulse.sinks import raw
+
+    raw.load(spark, raw.with_partitions(fixtures.archive_events(spark, (1, 2))), workdir)
+    stored = raw.read_raw(spark, workdir)
+    recent = events.on_or_after(events.create_events(stored), "2020-03-11")
+    plan = _plan(recent)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert {r.id for r in recent.collect()} == {"5", "7", "8", "9", "10", "11"}
