@@ -35,11 +35,15 @@ ROWS_PER_BATCH = 64
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 # Encoded words that a Python process remembers, about 200 bytes each.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_500_000
+# New words are encoded this many at a time, with a character between them
+# that no other token holds.
+WORDS_AT_ONCE = 1_000
+BETWEEN = "\x00"
 
 
 class Encoder:
-    """Encodes texts as little-endian 32-bit ids.
+    """Encodes texts as little-endian ids, of 16 bits if the vocabulary allows it.
 
     For tokenizers that never join text across white space, which lets each
     different word be encoded once.  A comma or full stop after a letter is
@@ -51,15 +55,29 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+
     def _learn(self, words: set[bytes]) -> None:
         marked = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
         plain = (words - marked) | {w[:-1] for w in marked} | {b".", b","}
         new = [w for w in plain if w not in self.known]
-        texts = [w.decode(errors="replace") for w in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        alone = [w for w in new if BETWEEN.encode() in w]
+        for word in alone:
+            self.known[word] = self._ids(word.decode(errors="replace")).tobytes()
+        new = [w for w in new if w not in self.known]
+        (between,) = self._ids(BETWEEN)
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start:start + WORDS_AT_ONCE]
+            ids = self._ids(f" {BETWEEN} ".encode().join(some).decode(errors="replace"))
+            stops = [*np.flatnonzero(ids == between).tolist(), len(ids)]
+            data, size, at = ids.tobytes(), self.kind.itemsize, 0
+            for word, stop in zip(some, stops, strict=True):
+                self.known[word] = data[size * at:size * stop]
+                at = stop + 1
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
@@ -79,38 +97,38 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def schema(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def schema(length: int, kind: np.dtype) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class SequenceFile:
     """Writes a run of ids as rows of equal length."""
 
-    def __init__(self, folder: str, length: int):
+    def __init__(self, folder: str, length: int, kind: np.dtype):
         self.path = f"{folder}/{uuid.uuid4().hex}.arrow"
-        self.length, self.ids, self.count = length, bytearray(), 0
+        self.length, self.kind, self.schema = length, kind, schema(length, kind)
+        self.ids, self.count = bytearray(), 0
         filesystem, path = arrow_filesystem(self.path)
         self.sink = filesystem.open_output_stream(path)
-        self.writer = pa.ipc.new_file(self.sink, schema(length))
+        self.writer = pa.ipc.new_file(self.sink, self.schema)
 
     def append(self, ids: bytes) -> int:
         """Add the ids; returns their place in the file."""
-        at, self.count = self.count, self.count + len(ids) // 4
+        at, self.count = self.count, self.count + len(ids) // self.kind.itemsize
         self.ids += ids
-        full = 4 * self.length * ROWS_PER_BATCH
+        full = self.kind.itemsize * self.length * ROWS_PER_BATCH
         while len(self.ids) >= full:
             self._write(bytes(self.ids[:full]))
             del self.ids[:full]
         return at
 
     def _write(self, ids: bytes) -> None:
-        padding = -(len(ids) // 4) % self.length
-        values = np.frombuffer(ids + bytes(4 * padding), "<u4")
-        mask = np.ones(len(values), np.uint8)
-        mask[len(values) - padding:] = 0
+        real = np.frombuffer(ids, self.kind)
+        values = np.pad(real, (0, -len(real) % self.length))
+        mask = np.arange(len(values)) < len(real)
         self.writer.write_batch(pa.RecordBatch.from_arrays(
             [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (values, mask)],
-            schema=schema(self.length),
+            schema=self.schema,
         ))
 
     def close(self) -> None:
@@ -132,8 +150,8 @@ class Sequences:
     def _batch(self, number: int) -> np.ndarray:
         if number != self.number:
             batch = self.reader.get_batch(number)
-            real = batch["mask"].flatten().to_numpy().view(bool)
-            self.number, self.ids = number, batch["input_ids"].flatten().to_numpy()[:np.count_nonzero(real)]
+            real = batch["mask"].flatten().true_count
+            self.number, self.ids = number, batch["input_ids"].flatten().to_numpy()[:real]
         return self.ids
 
     def read(self, at: int, count: int) -> Iterator[np.ndarray]:
@@ -162,17 +180,17 @@ def write_tokens(
     sequences = f"{folder}/sequences"
     filesystem, path = arrow_filesystem(sequences)
     filesystem.create_dir(path, recursive=True)
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, file = encoder(vocabulary).encode, None
+        encode, kind, file = encoder(vocabulary).encode, encoder(vocabulary).kind, None
+        end = np.array([end_id], kind).tobytes()
         for batch in slices(batches, 512):
-            file = file or SequenceFile(sequences, length)
+            file = file or SequenceFile(sequences, length, kind)
             ids = [found + end for found in encode(batch["text"].to_pylist())]
             at = [file.append(found) for found in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.array([file.path] * len(ids)), pa.array(at, pa.int64()),
-                 pa.array([len(found) // 4 for found in ids], pa.int64())],
+                 pa.array([len(found) // kind.itemsize for found in ids], pa.int64())],
                 names=["key", "file", "at", "n_tokens"],
             )
         if file:
@@ -188,7 +206,7 @@ def write_tokens(
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its key, ``start`` in the run of all ids, ``n_tokens`` and
-    ``ids_crc32``, a checksum of its ids as they are in the files."""
+    ``ids_crc32``, a checksum of its ids in the files, taken as 32-bit numbers."""
     ship_package(spark)
     index = spark.read.parquet(f"{folder}/index")
     # One row per file: files follow each other in the order of their keys.
@@ -205,7 +223,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     path, file = row["file"], Sequences(row["file"])
                 total = 0
                 for ids in file.read(row["at"], row["n_tokens"]):
-                    total = zlib.crc32(ids.tobytes(), total)
+                    total = zlib.crc32(ids.astype("<u4").tobytes(), total)
                 sums.append(total)
             start = pa.compute.add(batch["offset"], batch["at"])
             yield pa.RecordBatch.from_arrays(

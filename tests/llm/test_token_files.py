@@ -34,7 +34,7 @@ def test_documents_come_back_in_order(spark, data_dir, workdir, vocabulary):
 
 
 def test_unusual_texts(spark, workdir, vocabulary):
-    texts = ["it's, don't.. é, é, 12, a.b, \x1c x\x1d", None, "", "  x y\u0085z", "<|endoftext|>, ΟΔΟΣ ΣΑΣ, ﬁ 𝔘"]
+    texts = ["it's, don't.. é, é, 12, a.b, \x1c x\x1d \x00 a\x00b", None, "", "  x y\u0085z", "<|endoftext|>, ΟΔΟΣ ΣΑΣ, ﬁ 𝔘"]
     check(spark, docs(spark, texts), f"{workdir}/t", vocabulary, length=8)
 
 
@@ -46,7 +46,7 @@ def test_files_hold_rows_of_equal_length_without_copying(spark, workdir, vocabul
             before = pa.total_allocated_bytes()
             table = pa.ipc.open_file(source).read_all()
             assert pa.total_allocated_bytes() == before
-            assert table.schema == token_files.schema(16)
+            assert table.schema == token_files.schema(16, np.dtype("<u2"))
             total += sum(map(sum, table["mask"].to_pylist()))
     assert total == 24
 
