@@ -59,7 +59,8 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.kind)
 
     def _learn(self, words: set[bytes]) -> None:
         marked = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
