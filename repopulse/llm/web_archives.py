@@ -6,11 +6,11 @@ one are written as short revisit records that refer to it.  Reading groups
 continuation records by the record they belong to, orders them by segment
 number, checks the total length and undoes the chunked transfer framing.
 
-Spark's text source does the file work: records end with an empty line,
-which serves as line separator in writing, and the start of a record in
-reading.  Files are gzip-compressed and so read whole, by one task each, in
-order; a payload that holds the start of a record is put together again by
-its length.
+Spark's text source does the file work.  Records end with an empty line, which
+serves as line separator in writing; in reading, the version marker that
+starts a record does.  Files are gzip-compressed and so read whole, by one
+task each, in order; a payload that holds the marker itself is put together
+again by its length.
 """
 
 from __future__ import annotations
@@ -147,24 +147,24 @@ def parse(head: bytes, block: bytes) -> dict:
     return found | {"block": block}
 
 
-def records_in(rows: Iterator[bytes]) -> Iterator[dict]:
-    """Records from file content cut at every start of a record."""
-    waiting = b""
-    for row in rows:
-        if row.startswith(VERSION):  # a new file
+def records_in(pieces: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
+    """Records from (file, piece) rows, the files' content cut at every ``VERSION``."""
+    file, waiting = None, b""
+    for name, piece in pieces:
+        if name != file:  # nothing stands before the first record
             if waiting:
-                raise ValueError("an archive ends inside a record")
-            data = row
-        else:
-            data = waiting + (END if waiting else b"") + VERSION + row
-        head, _, rest = data.partition(END)
-        lengths = [line for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-        length = int(lengths[0].split(b":")[1]) if lengths else 0
-        waiting = data if len(rest) < length else b""
+                raise ValueError(f"{file} ends inside a record")
+            file = name
+            continue
+        data = waiting + VERSION + piece
+        head, end, rest = data.partition(END)
+        length = next((int(line[15:]) for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")), 0)
+        # The marker may also stand inside a record, which then goes on.
+        waiting = b"" if end and len(rest) >= length else data
         if not waiting:
             yield parse(head, rest[:length])
     if waiting:
-        raise ValueError("an archive ends inside a record")
+        raise ValueError(f"{file} ends inside a record")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,14 +175,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     has the payload null.  An empty folder gives no rows.
     """
     ship_package(spark)
-    content = spark.read.schema("value string").option("lineSep", (END + VERSION).decode()).text(folder)
+    content = spark.read.schema("value string").option("lineSep", VERSION.decode()).text(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in SEGMENTS.split(", ")]
         kinds = [pa.string()] * 4 + [pa.int32(), pa.int64(), pa.binary()]
         rows: list[dict] = []
         size = 0
-        for found in records_in(row for batch in slices(batches) for row in batch[0].to_pylist()):
+        pieces = (piece for batch in slices(batches) for piece in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+        for found in records_in(pieces):
             rows.append(found)
             size += len(found["block"])
             if size > 1 << 22:
@@ -191,7 +192,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(list(zip(names, kinds))))
 
     segments_dir = scratch_dir(spark, "archive-segments")
-    content.select(F.col("value").cast("binary")).mapInArrow(read, SEGMENTS).write.parquet(segments_dir)
+    content.select(F.input_file_name(), F.col("value").cast("binary")).mapInArrow(read, SEGMENTS).write.parquet(segments_dir)
     segments = spark.read.schema(SEGMENTS).parquet(segments_dir)
     whole = segments.where("number is null").drop("number", "total")
     parts = F.array_sort(F.collect_list(F.struct("number", "block")))
