@@ -64,7 +64,8 @@ def actor_sessions(loaded: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=3
         F.when(F.col("opens_session"), F.col("first_at")).otherwise(F.col("carried_start")),
     )
 
-    running = Window.partitionBy("actor_id", "bucket").orderBy("created_at").rowsBetween(
+    # A range takes in all events of the same time, whatever order they come in.
+    running = Window.partitionBy("actor_id", "bucket").orderBy("created_at").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     assigned = marked.join(summary.select("actor_id", "bucket", "bucket_start"), ["actor_id", "bucket"]).withColumn(

@@ -113,6 +113,9 @@ def ingest_days(
             daily = lake.read_daily(spark, lake_dir, by_type=types is not None).where(F.col("source_date").isin(good))
             if types is not None:
                 daily = daily.where(F.col("type").isin(types))
+            # A day or type without lines keeps its earlier lake file, which no longer counts.
+            keys = ["source_date"] if types is None else ["type", "source_date"]
+            daily = daily.join(kept.select(*keys).distinct(), keys, "left_semi")
             typed = daily.select(*J.typed_event("line"), "source_date")
             batch = raw_sink.with_partitions(typed, F.col("source_date"))
             audit = raw_sink.load(spark, batch, raw_path, raw_sink.REPLACE_SOURCE_DAY, source_days=good)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import json as J
@@ -196,13 +196,19 @@ def trend_forecast(daily: DataFrame, cutoff: str | dt.date) -> DataFrame:
     )
 
 
-def approx_daily_active_repos(create: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct repositories per day (about 1%
-    standard error), for inputs where exact distinct counts are too costly."""
+def approx_distinct(column: str, precision: int = 14) -> Column:
+    """HyperLogLog estimate of distinct values: about 1% standard error with
+    2 ** 14 registers, and exact for small groups; 0 without any value."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)), F.lit(0)).cast("double")
+
+
+def approx_daily_active_repos(create: DataFrame) -> DataFrame:
+    """Estimate of distinct repositories per day, for inputs where exact
+    distinct counts are too costly."""
     return (
         create.where(F.col("created_at").isNotNull())
         .groupBy(T.day("created_at").alias("report_date"))
-        .agg(F.approx_count_distinct("repo.id", rsd).cast("double").alias("active_repos_estimate"))
+        .agg(approx_distinct("repo.id").alias("active_repos_estimate"))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import time as T
 from repopulse.operators import activity, events, languages, topk
-from repopulse.reports.activity import AFTER, BEFORE, DEFAULT_CUTOFF, observed_days, period
+from repopulse.reports.activity import AFTER, BEFORE, DEFAULT_CUTOFF, approx_distinct, observed_days, period
 from repopulse.sources import tables
 
 
@@ -104,11 +104,11 @@ def monthly_language_activity(create: DataFrame, repo_languages: DataFrame) -> D
     )
 
 
-def approx_daily_language_activity(create: DataFrame, repo_languages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the daily language fact."""
+def approx_daily_language_activity(create: DataFrame, repo_languages: DataFrame) -> DataFrame:
+    """HyperLogLog estimate of the daily language fact."""
     pairs = activity.language_pairs(create.where(F.col("created_at").isNotNull()), repo_languages)
     return pairs.groupBy("report_date", "language_name").agg(
-        F.approx_count_distinct("repo_id", rsd).cast("double").alias("active_repos_estimate")
+        approx_distinct("repo_id").alias("active_repos_estimate")
     )
 
 

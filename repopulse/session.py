@@ -6,8 +6,6 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -24,58 +22,14 @@ RUNTIME_SETTINGS = {
 }
 
 
-# On a single machine, listing a table's partition folders with a Spark job
-# costs more than listing them directly; clusters keep Spark's default.
-LOCAL_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-}
-# Local disk only: skip the .crc side files Hadoop's checksummed local file
-# system writes next to every data file.
-LOCAL_HADOOP_SETTINGS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
-    settings = dict(RUNTIME_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        settings.update(LOCAL_SETTINGS)
-        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-        for key, value in LOCAL_HADOOP_SETTINGS.items():
-            if hadoop.get(key) != value:
-                hadoop.set(key, value)
-    for key, value in settings.items():
+    for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
 
 
-@contextmanager
-def spread_writers(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, keep a partitioned write's shuffle spread over the
-    cores while it runs, instead of letting adaptive execution merge a small
-    shuffle into one writer task that opens every partition file in turn.
-
-    Clusters keep adaptive execution's byte-based sizing, which also splits
-    a hot partition across writers.
-    """
-    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    if not spark.sparkContext.master.startswith("local"):
-        yield
-        return
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "1")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def build_session(
     master: str | None = None,
     app_name: str = "repopulse",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import json as J
 from repopulse.functions import time as T
-from repopulse.session import ship_package, spread_writers
+from repopulse.session import ship_package
 from repopulse.sinks import fs
 from repopulse.sources import archive
 
@@ -58,8 +58,7 @@ def split_by_type(
     ).option("partitionOverwriteMode", "dynamic").partitionBy("type", "source_date", "source_hour")
     if output == "gz":
         writer = writer.option("compression", "gzip").option("zlib.compress.level", ZLIB_LEVELS[level])
-    with spread_writers(lines.sparkSession):
-        writer.text(out_dir)
+    writer.text(out_dir)
 
 
 def _has_partitions(spark: SparkSession, path: str, column: str) -> bool:
@@ -109,17 +108,16 @@ def compact_daily(
     its file instead of adding one.  Returns the (type, day) pairs written.
     """
     keys = ["type", "source_date"] if by_type else ["source_date"]
-    with spread_writers(spark):
-        (
-            slices.select(*keys, "line")
-            .repartition(*keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "gzip")
-            .option("zlib.compress.level", ZLIB_LEVELS[level])
-            .partitionBy(*keys)
-            .text(lake_dir)
-        )
+    (
+        slices.select(*keys, "line")
+        .repartition(*keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "gzip")
+        .option("zlib.compress.level", ZLIB_LEVELS[level])
+        .partitionBy(*keys)
+        .text(lake_dir)
+    )
     day_dirs: list[tuple[str | None, str]] = []
     if by_type:
         for type_dir in fs.list_dir(spark, lake_dir):
@@ -160,16 +158,15 @@ def union_days(lines: DataFrame, out_dir: str) -> None:
     Every line is kept, blank and repeated lines included; one task writes
     each day, and days are written in parallel.
     """
-    with spread_writers(lines.sparkSession):
-        (
-            lines.select(T.source_date("file_name").alias("source_date"), "line")
-            .repartition("source_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "gzip")
-            .partitionBy("source_date")
-            .text(out_dir)
-        )
+    (
+        lines.select(T.source_date("file_name").alias("source_date"), "line")
+        .repartition("source_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "gzip")
+        .partitionBy("source_date")
+        .text(out_dir)
+    )
 
 
 def _group_file_writer(out_dir: str, name_col: str, order_col: str, line_col: str, compress: bool):

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from repopulse import schemas
 from repopulse.functions import time as T
-from repopulse.session import spread_writers
 from repopulse.sinks import fs
 from repopulse.sinks import tables as store
 
@@ -108,14 +107,13 @@ def load(
         ).alias("parts"),
     )
     writer = store.balanced(observed, PARTITIONS).write.partitionBy(*PARTITIONS)
-    with spread_writers(spark):
-        if mode == APPEND:
-            writer.mode("append").parquet(path)
-        elif mode == OVERWRITE:
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    written = {(p[0], p[1]) for p in (store.observed_metrics(obs).get("parts") or [])}
+    if mode == APPEND:
+        writer.mode("append").parquet(path)
+    elif mode == OVERWRITE:
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    written = {(p[0], p[1]) for p in (store.observed_metrics(obs, batch).get("parts") or [])}
     days = sorted(declared | {T.as_date(s) for _, s in written if s is not None})
     if mode == REPLACE_SOURCE_DAY:
         _drop_stale(spark, path, days, written)

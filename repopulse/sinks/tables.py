@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from repopulse.functions import time as T
-from repopulse.session import spread_writers
 from repopulse.sinks import fs
 
 
@@ -40,17 +39,19 @@ def _observed(df: DataFrame, partition_col: str | None) -> tuple[DataFrame, Obse
     return df.observe(obs, *metrics), obs
 
 
-def observed_metrics(obs: Observation) -> dict:
+def observed_metrics(obs: Observation, df: DataFrame) -> dict:
     """Metrics of a finished action; empty when Spark pruned a provably empty
     plan, observation included, before running it."""
     try:
         return obs.get
     except Py4JJavaError:
-        return {}
+        if df.isEmpty():
+            return {}
+        raise
 
 
-def _result(obs: Observation) -> WriteResult:
-    got = observed_metrics(obs)
+def _result(obs: Observation, df: DataFrame) -> WriteResult:
+    got = observed_metrics(obs, df)
     return WriteResult(int(got.get("rows", 0) or 0), set(got.get("parts", []) or []))
 
 
@@ -94,21 +95,20 @@ def write_partitioned(
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
-    with spread_writers(df.sparkSession):
-        (
-            balanced(df, [partition_col], small).write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    return _result(obs)
+    (
+        balanced(df, [partition_col], small).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    return _result(obs, df)
 
 
 def write_whole(df: DataFrame, path: str, comments: dict[str, str] | None = None) -> WriteResult:
     """Replace an unpartitioned table."""
     df, obs = _observed(with_comments(df, comments), None)
     df.write.mode("overwrite").parquet(path)
-    return _result(obs)
+    return _result(obs, df)
 
 
 def replace_partitions(
@@ -131,14 +131,13 @@ def replace_partitions(
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(with_comments(df, comments), partition_col)
-    with spread_writers(spark):
-        (
-            balanced(df, [partition_col], small).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    result = _result(obs)
+    (
+        balanced(df, [partition_col], small).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    result = _result(obs, df)
     if since is not None:
         for value in fs.partition_values(spark, path, partition_col):
             if value is not None and value not in result.partitions and T.as_date(value) >= since:

@@ -63,6 +63,11 @@ def _copy_one(source_base: str, landing_dir: str, name: str) -> tuple[bool, int
                 break
             out.write(chunk)
             size += len(chunk)
+    # A connection that ends early looks like the end of the file.
+    announced = getattr(src, "headers", {}).get("Content-Length")
+    if announced is not None and int(announced) != size:
+        target_fs.delete_file(tmp)
+        return False, None
     target_fs.move(tmp, f"{target_dir}/{name}")
     return True, size
 

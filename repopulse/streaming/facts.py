@@ -55,7 +55,7 @@ def _store_pairs(batch: DataFrame, batch_id: int, state_path: str) -> tuple[set[
         observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id").parquet(state_path)
     )
-    got = store.observed_metrics(obs)
+    got = store.observed_metrics(obs, pairs)
     return set(got.get("days") or []), bool(got.get("null_day"))
 
 
