@@ -192,7 +192,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(list(zip(names, kinds))))
 
     segments_dir = scratch_dir(spark, "archive-segments")
-    content.select(F.input_file_name(), F.col("value").cast("binary")).mapInArrow(read, SEGMENTS).write.parquet(segments_dir)
+    content.select(F.input_file_name(), F.col("value").cast("binary")).mapInArrow(read, SEGMENTS).write.option("compression", "zstd").parquet(segments_dir)
     segments = spark.read.schema(SEGMENTS).parquet(segments_dir)
     whole = segments.where("number is null").drop("number", "total")
     parts = F.array_sort(F.collect_list(F.struct("number", "block")))
