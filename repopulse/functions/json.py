@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructType, TimestampType
+
+from repopulse import schemas
 
 # Reasons a line cannot be loaded, checked in this order.
 BLANK = "blank"
@@ -29,16 +32,22 @@ SCHEMA_PATHS = [
 ]
 NESTED_RECORDS = ["repo", "org", "actor"]
 
-EVENT_RECORD = (
-    "struct<id string, type string, created_at timestamp, "
-    "repo struct<id bigint, name string>, org struct<id bigint, login string>, "
-    "actor struct<id bigint, login string>>"
-)
+# A date and a time of day, as in 2020-03-01T05:00:00Z.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def parsed(line: str | Column = "line") -> Column:
-    """The line as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """The line as a VARIANT, NULL when it is not exactly one JSON value.
+
+    The JSON parser stops after the first value and ignores what follows.
+    The line is therefore parsed as the first element of an array whose
+    second is the line's own hash: text after the value breaks the array or
+    moves the hash.  Of a repeated key the last value counts.
+    """
+    line = _col(line)
+    mark = F.xxhash64(line)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _field(v: Column, path: str) -> Column:
@@ -56,19 +65,37 @@ def is_blank(line: str | Column = "line") -> Column:
     return _col(line).rlike(r"^\s*$")
 
 
-def _is_object(line: Column, v: Column) -> Column:
-    # A parsed value whose text starts with '{' is an object; requiring the
-    # stripped text to end with '}' rejects trailing text after the object,
-    # which the parser itself tolerates.
-    text = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return v.isNotNull() & text.startswith("{") & text.endswith("}")
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def reason(line: str | Column = "line", v: str | Column | None = None) -> Column:
+def _misfits(v: Column, path: str, kind: DataType) -> list[Column]:
+    """Conditions under which a present value cannot be loaded as ``kind``."""
+    found = _kind(v, path)
+    if isinstance(kind, StructType):
+        inner = [c for f in kind.fields for c in _misfits(v, f"{path}.{f.name}", f.dataType)]
+        return [~found.startswith("OBJECT"), *inner]
+    if isinstance(kind, StringType):
+        # Any JSON value has a text form, but an event id must be text itself.
+        return [found != "STRING"] if path == "id" else []
+    unreadable = found.isNotNull() & F.try_variant_get(v, f"$.{path}", kind.simpleString()).isNull()
+    if isinstance(kind, TimestampType):
+        text = F.try_variant_get(v, f"$.{path}", "string")
+        return [found != "STRING", ~text.rlike(ISO_TIMESTAMP), unreadable]
+    if isinstance(kind, (LongType, IntegerType)):
+        return [found != "BIGINT", unreadable]
+    return [unreadable]
+
+
+def has_bad_field(v: str | Column, schema: StructType = schemas.EVENT) -> Column:
+    """Whether a field of the parsed record does not fit ``schema``."""
+    misfits = [c for f in schema.fields for c in _misfits(_col(v), f.name, f.dataType)]
+    return F.coalesce(F.greatest(F.lit(False), *misfits), F.lit(False))
+
+
+def reason(
+    line: str | Column = "line", v: str | Column | None = None, schema: StructType = schemas.EVENT
+) -> Column:
     """Why a line cannot be loaded, or NULL when it is clean.
 
     ``v`` is the line already parsed by :func:`parsed`; pass it when the
@@ -77,23 +104,12 @@ def reason(line: str | Column = "line", v: str | Column | None = None) -> Column
     line = _col(line)
     v = parsed(line) if v is None else _col(v)
     type_value = _field(v, "type")
-    id_kind = _kind(v, "id")
-    created_kind = _kind(v, "created_at")
-    created_ok = created_kind.isNull() | (
-        (created_kind == "STRING")
-        & F.try_variant_get(v, "$.created_at", "timestamp").isNotNull()
-    )
-    ids_ok = F.lit(True)
-    for record in NESTED_RECORDS:
-        kind = _kind(v, f"{record}.id")
-        ids_ok = ids_ok & (kind.isNull() | (kind == "BIGINT"))
-    fields_ok = (id_kind.isNull() | (id_kind == "STRING")) & created_ok & ids_ok
     return (
         F.when(is_blank(line), F.lit(BLANK))
-        .when(~_is_object(line, v), F.lit(MALFORMED))
+        .when(v.isNull() | ~line.rlike(r"^\s*\{"), F.lit(MALFORMED))
         .when(type_value.isNull(), F.lit(NO_TYPE))
         .when(F.is_variant_null(type_value), F.lit(NULL_TYPE))
-        .when(~fields_ok, F.lit(BAD_FIELD))
+        .when(has_bad_field(v, schema), F.lit(BAD_FIELD))
     )
 
 
@@ -103,24 +119,20 @@ def event_type(line: str | Column = "line", v: str | Column | None = None) -> Co
     return F.try_variant_get(v, "$.type", "string")
 
 
-def typed_event(line: str | Column = "line", v: str | Column | None = None) -> list[Column]:
-    """Columns id, type, created_at, repo, org, actor and payload of a clean line.
+def typed_event(
+    line: str | Column = "line", v: str | Column | None = None, schema: StructType = schemas.EVENT
+) -> list[Column]:
+    """The columns of ``schema`` for a clean line.
 
     Fields outside the schema are ignored; ``payload`` is the record's payload
     re-serialised as JSON text (equal as a JSON value).
     """
     v = parsed(line) if v is None else _col(v)
-    record = F.variant_get(v, "$", EVENT_RECORD)
+    plain = StructType([f for f in schema.fields if f.name != "payload"])
+    record = F.variant_get(v, "$", plain.simpleString())
     payload = F.try_variant_get(v, "$.payload", "variant")
-    return [
-        record["id"].alias("id"),
-        record["type"].alias("type"),
-        record["created_at"].alias("created_at"),
-        record["repo"].alias("repo"),
-        record["org"].alias("org"),
-        record["actor"].alias("actor"),
-        F.when(payload.isNotNull() & ~F.is_variant_null(payload), F.to_json(payload)).alias("payload"),
-    ]
+    text = F.when(payload.isNotNull() & ~F.is_variant_null(payload), F.to_json(payload))
+    return [(text if f.name == "payload" else record[f.name]).alias(f.name) for f in schema.fields]
 
 
 def json_field(payload: str | Column, path: str, kind: str) -> Column:

@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs at runtime.  Days are UTC calendar days, so the
 # session time zone is pinned; adaptive execution re-plans joins and
-# shuffles from runtime sizes and splits skewed partitions.
+# shuffles from runtime sizes and splits skewed partitions.  JSON records
+# that repeat a key are valid; the last value counts.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

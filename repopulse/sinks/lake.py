@@ -70,7 +70,7 @@ def read_slices(spark: SparkSession, slices_dir: str) -> DataFrame:
     if not _has_partitions(spark, slices_dir, "type"):
         return spark.createDataFrame([], "type string, source_date date, source_hour int, line string")
     schema = "value string, type string, source_date date, source_hour int"
-    return spark.read.schema(schema).text(slices_dir).select(
+    return spark.read.schema(schema).option("lineSep", "\n").text(slices_dir).select(
         "type", "source_date", "source_hour", F.col("value").alias("line")
     )
 
@@ -139,8 +139,8 @@ def read_daily(spark: SparkSession, lake_dir: str, by_type: bool = True) -> Data
         return spark.createDataFrame([], cols)
     if by_type:
         schema = "value string, type string, source_date date"
-        return spark.read.schema(schema).text(lake_dir).select("type", "source_date", F.col("value").alias("line"))
-    return spark.read.schema("value string, source_date date").text(lake_dir).select(
+        return spark.read.schema(schema).option("lineSep", "\n").text(lake_dir).select("type", "source_date", F.col("value").alias("line"))
+    return spark.read.schema("value string, source_date date").option("lineSep", "\n").text(lake_dir).select(
         "source_date", F.col("value").alias("line")
     )
 

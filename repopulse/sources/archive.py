@@ -14,9 +14,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from repopulse import schemas
 from repopulse.functions import json as J
 from repopulse.functions import time as T
+from repopulse.session import configure
 from repopulse.sinks import fs
 
 ABSENT = "absent"
@@ -84,13 +87,13 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     paths = list(paths)
     if not paths:
         return spark.createDataFrame([], "file_name string, line string")
-    return spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return configure(spark).read.option("lineSep", "\n").text(paths).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, schema: StructType = schemas.EVENT) -> DataFrame:
     """Add the parsed record, its reason code (NULL when clean) and its type."""
     parsed = lines.withColumn("_v", J.parsed("line"))
-    return parsed.withColumn("reason", J.reason("line", "_v")).withColumn("type", J.event_type("line", "_v"))
+    return parsed.withColumn("reason", J.reason("line", "_v", schema)).withColumn("type", J.event_type("line", "_v"))
 
 
 def fail_on(df: DataFrame, reasons: list[str], what: str = "malformed record") -> DataFrame:
@@ -119,17 +122,20 @@ def ndjson_scan(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_load(lines: DataFrame) -> DataFrame:
+def typed_load(lines: DataFrame, schema: StructType = schemas.EVENT) -> DataFrame:
     """Typed event records of non-blank lines, against the explicit schema.
 
     Fields outside the schema are ignored; missing fields and JSON null are
     NULL.  A line that is not valid JSON, or whose values cannot take the
     schema's types (a quoted repository id, say), fails the load naming
-    its file.
+    its file, whether or not the record has a type.
     """
-    checked = fail_on(classify(lines), [J.MALFORMED, J.BAD_FIELD], "record that does not fit the event schema")
-    return checked.where(F.col("reason").isNull() | ~F.col("reason").isin(J.BLANK)).select(
-        *J.typed_event("line", "_v")
+    judged = classify(lines, schema)
+    untyped = F.col("reason").isin(J.NO_TYPE, J.NULL_TYPE) & J.has_bad_field("_v", schema)
+    judged = judged.withColumn("reason", F.when(untyped, F.lit(J.BAD_FIELD)).otherwise(F.col("reason")))
+    checked = fail_on(judged, [J.MALFORMED, J.BAD_FIELD], "record that does not fit the event schema")
+    return checked.where(F.col("reason").isNull() | (F.col("reason") != J.BLANK)).select(
+        *J.typed_event("line", "_v", schema)
     )
 
 
