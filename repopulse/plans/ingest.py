@@ -19,7 +19,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from repopulse import schemas
 from repopulse.functions import json as J
 from repopulse.functions import time as T
 from repopulse.sinks import fs, lake
@@ -28,17 +30,35 @@ from repopulse.sources import archive
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 REPORT_SCHEMA = "source_date date, status string, reason string, batch_rows bigint, total_rows bigint"
+STAGED_SCHEMA = "file_name string, type string, reason string, line string, source_date date"
 
 
 class IngestError(RuntimeError):
     """A requested source day could not be loaded."""
 
 
-def _completed_days(spark: SparkSession, state_dir: str) -> set[dt.date]:
+COMPLETED_SCHEMA = "source_date date, batch_rows bigint, raw_path string, load string"
+
+
+def _load_name(types: list[str] | None, schema: StructType, partition_field: str) -> str:
+    """What a load keeps, as text: two loads with the same name store the same rows."""
+    kept = "all types" if types is None else ", ".join(sorted(types))
+    return f"{kept}; {schema.simpleString()}; {partition_field}"
+
+
+def _completed_days(spark: SparkSession, state_dir: str, raw_path: str, load: str) -> set[dt.date]:
+    """Days whose latest load into ``raw_path`` was this same load.
+
+    A load replaces the day, so an earlier one with other types no longer counts.
+    """
     path = f"{state_dir}/completed"
     if not fs.exists(spark, path):
         return set()
-    return {r[0] for r in spark.read.schema("source_date date").parquet(path).distinct().collect()}
+    done = spark.read.schema(f"{COMPLETED_SCHEMA}, recorded_at timestamp").parquet(path)
+    latest = done.where(F.col("raw_path") == raw_path).groupBy("source_date").agg(
+        F.max_by("load", "recorded_at").alias("load")
+    )
+    return {r.source_date for r in latest.where(F.col("load") == load).collect()}
 
 
 def _record(spark: SparkSession, state_dir: str, name: str, rows: list[tuple], schema: str) -> None:
@@ -58,10 +78,14 @@ def ingest_days(
     types: Iterable[str] | None = ("CreateEvent",),
     allow_missing: bool = False,
     resume: bool = True,
+    schema: StructType = schemas.EVENT,
+    partition_field: str = "created_at",
 ) -> DataFrame:
     """Load every source day of ``[start, end]`` from ``landing_dir``.
 
     ``types=None`` keeps every type and writes one lake file per day.
+    ``schema`` names the record fields to load, and the raw table is
+    partitioned by the UTC day of the timestamp ``partition_field``.
     Returns one report row per day: status ``loaded``, ``failed`` (with the
     reason) or ``skipped`` (completed by an earlier run when ``resume``).
     """
@@ -79,7 +103,8 @@ def ingest_days(
     if not allow_missing:
         for d, names in missing.items():
             failed[d] = "missing hours: " + ", ".join(sorted(names))
-    done = _completed_days(spark, state_dir) if resume else set()
+    load = _load_name(types, schema, partition_field)
+    done = _completed_days(spark, state_dir, raw_path, load) if resume else set()
     todo = [d for d in days if d not in failed and d not in done]
 
     present = {r.file_name for r in expected.join(listing.where("size_bytes > 0"), "file_name").select("file_name").collect()}
@@ -87,16 +112,18 @@ def ingest_days(
              if T.as_date(name[:10]) in set(todo)]
 
     loaded: dict[dt.date, tuple[int, int]] = {}
-    if paths:
-        # 2. One pass over the archives: every line with its classification.
+    if todo:
+        # 2. One pass over the archives; only kept and unloadable lines are stored.
         staging = f"{state_dir}/staging-{uuid.uuid4().hex[:12]}"
-        lines = archive.classify(archive.read_lines(spark, paths)).select(
-            "file_name", T.source_date("file_name").alias("source_date"), "type", "reason", "line"
-        )
-        lines.write.partitionBy("source_date").parquet(staging)
-        staged = spark.read.parquet(staging)
+        unloadable = F.col("reason").isin(J.FATAL_REASONS)
+        wanted = F.col("reason").isNull() & (F.lit(True) if types is None else F.col("type").isin(types))
+        archive.classify(archive.read_lines(spark, paths), schema).where(unloadable | wanted).select(
+            "file_name", T.source_date("file_name").alias("source_date"), "type", "reason",
+            F.when(wanted, F.col("line")).alias("line"),
+        ).write.partitionBy("source_date").parquet(staging)
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
         for r in (
-            staged.where(F.col("reason").isin(J.FATAL_REASONS))
+            staged.where(F.col("reason").isNotNull())
             .groupBy("source_date", "file_name").agg(F.min("reason").alias("reason"))
             .collect()
         ):
@@ -107,21 +134,16 @@ def ingest_days(
         if good:
             # 3. Lake files of the kept lines, then the typed load from them.
             kept = staged.where(F.col("source_date").isin(good) & F.col("reason").isNull())
-            if types is not None:
-                kept = kept.where(F.col("type").isin(types))
-            lake.compact_daily(spark, kept, lake_dir, by_type=types is not None)
-            daily = lake.read_daily(spark, lake_dir, by_type=types is not None).where(F.col("source_date").isin(good))
-            if types is not None:
-                daily = daily.where(F.col("type").isin(types))
-            # A day or type without lines keeps its earlier lake file, which no longer counts.
-            keys = ["source_date"] if types is None else ["type", "source_date"]
-            daily = daily.join(kept.select(*keys).distinct(), keys, "left_semi")
-            typed = daily.select(*J.typed_event("line"), "source_date")
-            batch = raw_sink.with_partitions(typed, F.col("source_date"))
-            audit = raw_sink.load(spark, batch, raw_path, raw_sink.REPLACE_SOURCE_DAY, source_days=good)
+            written = lake.compact_daily(spark, kept, lake_dir, by_type=types is not None)
+            # Read only what this run wrote: a day or type without lines keeps
+            # its earlier lake file, which no longer counts.
+            daily = lake.read_daily(spark, lake_dir, by_type=types is not None, written=written)
+            typed = daily.select(*J.typed_event("line", schema=schema), "source_date")
+            batch = raw_sink.with_partitions(typed, F.col("source_date"), schema, partition_field)
+            audit = raw_sink.load(spark, batch, raw_path, raw_sink.REPLACE_SOURCE_DAY, source_days=good, schema=schema)
             loaded = {r.source_date: (r.batch_rows, r.total_rows) for r in audit.collect()}
-            _record(spark, state_dir, "completed", [(d, loaded.get(d, (0, 0))[0]) for d in good],
-                    "source_date date, batch_rows bigint")
+            _record(spark, state_dir, "completed", [(d, loaded.get(d, (0, 0))[0], raw_path, load) for d in good],
+                    COMPLETED_SCHEMA)
         fs.delete(spark, staging)
     _record(spark, state_dir, "failures", [(d, failed[d]) for d in days if d in failed],
             "source_date date, reason string")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import time as T
@@ -338,3 +338,32 @@ SELECT n.repo_name,
 FROM names n
 WHERE n.repo_name NOT IN (SELECT repo_name FROM named)
 """
+
+
+def language_bytes_share(langs: DataFrame) -> DataFrame:
+    """Bytes of code per language and their share of all code in the snapshot.
+
+    A repository's language counts once, with its largest size; missing and
+    negative sizes count as 0.  Shares are NULL when there is no code at all.
+    """
+    sizes = langs.select("repo_name", F.explode("language").alias("lang")).where(F.col("lang.name").isNotNull())
+    largest = sizes.groupBy("repo_name", F.col("lang.name").alias("language_name")).agg(
+        F.max(F.greatest(F.coalesce("lang.bytes", F.lit(0)), F.lit(0))).alias("bytes")
+    )
+    totals = largest.groupBy("language_name").agg(F.sum("bytes").alias("bytes"))
+    # One row per language is left, so a window over all of them stays small.
+    everything = F.sum("bytes").over(Window.partitionBy(F.lit(0)))
+    return totals.select("language_name", "bytes", F.try_divide("bytes", everything).alias("share"))
+
+
+def language_bytes_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages weighed by size rather than by number of repositories."""
+    return language_bytes_share(tables.repo_langs(spark, tables_dir))
+
+
+LANGUAGE_BYTES_SHARE_SQL = """
+WITH s AS (SELECT repo_name, l.name AS language_name, max(greatest(coalesce(l.bytes, 0), 0)) AS bytes
+           FROM (SELECT repo_name, unnest(language) AS l FROM repo_langs) WHERE l.name IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT language_name, sum(bytes) AS bytes FROM s GROUP BY 1)
+SELECT language_name, CAST(bytes AS BIGINT) AS bytes, bytes / nullif(sum(bytes) OVER (), 0) AS share FROM t
+"""

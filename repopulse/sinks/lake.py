@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions import json as J
 from repopulse.functions import time as T
 from repopulse.session import ship_package
 from repopulse.sinks import fs
+from repopulse.sinks import tables as store
 from repopulse.sources import archive
 
 GZIP_LEVEL = "FIVE"
@@ -108,9 +109,12 @@ def compact_daily(
     its file instead of adding one.  Returns the (type, day) pairs written.
     """
     keys = ["type", "source_date"] if by_type else ["source_date"]
+    obs = Observation()
+    lines = slices.select(*keys, "line").observe(
+        obs, F.collect_set(F.struct(*[F.col(k).cast("string") for k in keys])).alias("files")
+    )
     (
-        slices.select(*keys, "line")
-        .repartition(*keys)
+        lines.repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
@@ -118,31 +122,43 @@ def compact_daily(
         .partitionBy(*keys)
         .text(lake_dir)
     )
-    day_dirs: list[tuple[str | None, str]] = []
-    if by_type:
-        for type_dir in fs.list_dir(spark, lake_dir):
-            if type_dir.is_dir and type_dir.name.startswith("type="):
-                type_name = fs.unescape(type_dir.name.split("=", 1)[1])
-                day_dirs += [(type_name, d.path) for d in fs.list_dir(spark, type_dir.path)
-                             if d.is_dir and d.name.startswith("source_date=")]
+    files = store.observed_metrics(obs, slices).get("files") or []
+    written = [(f[0] if by_type else None, T.as_date(f[-1])) for f in files]
+    folders = _day_folders(spark, lake_dir, written)
+    _name_day_files(spark, [(t, path) for (t, _), path in zip(written, folders)])
+    return written
+
+
+def _day_folders(spark: SparkSession, lake_dir: str, files: list[tuple[str | None, dt.date]]) -> list[str]:
+    """Folder of each (type, day) file; days of every type lie directly in the lake."""
+    parents: dict[str | None, str] = {None: lake_dir}
+    if any(t is not None for t, _ in files):
+        for e in fs.list_dir(spark, lake_dir):
+            if e.is_dir and e.name.startswith("type="):
+                parents[fs.unescape(e.name.split("=", 1)[1])] = e.path
+    return [f"{parents[t]}/source_date={day.isoformat()}" for t, day in files]
+
+
+def read_daily(
+    spark: SparkSession,
+    lake_dir: str,
+    by_type: bool = True,
+    written: list[tuple[str | None, dt.date]] | None = None,
+) -> DataFrame:
+    """Read compacted daily files: type (when split by type), source_date, line.
+
+    ``written`` limits the read to the files that :func:`compact_daily` returned.
+    """
+    keys = ["type", "source_date"] if by_type else ["source_date"]
+    schema = "value string, type string, source_date date" if by_type else "value string, source_date date"
+    if written is None:
+        folders = [lake_dir] if _has_partitions(spark, lake_dir, keys[0]) else []
     else:
-        day_dirs = [(None, d.path) for d in fs.list_dir(spark, lake_dir)
-                    if d.is_dir and d.name.startswith("source_date=")]
-    _name_day_files(spark, day_dirs)
-    return [(t, T.as_date(p.rstrip("/").rsplit("source_date=", 1)[1])) for t, p in day_dirs]
-
-
-def read_daily(spark: SparkSession, lake_dir: str, by_type: bool = True) -> DataFrame:
-    """Read compacted daily files: type (when split by type), source_date, line."""
-    if not _has_partitions(spark, lake_dir, "type" if by_type else "source_date"):
-        cols = "type string, source_date date, line string" if by_type else "source_date date, line string"
-        return spark.createDataFrame([], cols)
-    if by_type:
-        schema = "value string, type string, source_date date"
-        return spark.read.schema(schema).option("lineSep", "\n").text(lake_dir).select("type", "source_date", F.col("value").alias("line"))
-    return spark.read.schema("value string, source_date date").option("lineSep", "\n").text(lake_dir).select(
-        "source_date", F.col("value").alias("line")
-    )
+        folders = _day_folders(spark, lake_dir, written)
+    if not folders:
+        return spark.createDataFrame([], schema).select(*keys, F.col("value").alias("line"))
+    reader = spark.read.schema(schema).option("lineSep", "\n").option("basePath", lake_dir)
+    return reader.text(folders).select(*keys, F.col("value").alias("line"))
 
 
 def daily_file_summary(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from repopulse import schemas
 from repopulse.functions import time as T
@@ -27,8 +28,20 @@ LOAD_MODES = (APPEND, OVERWRITE, REPLACE_SOURCE_DAY)
 PARTITIONS = ["event_date", "source_date"]
 
 
-def with_partitions(events: DataFrame, source_date: F.Column | dt.date | str | None = None) -> DataFrame:
-    """Event columns plus ``event_date`` and ``source_date``.
+def raw_schema(schema: StructType = schemas.EVENT) -> StructType:
+    """The raw table's columns for records of ``schema``."""
+    return StructType(schema.fields + [StructField(name, DateType()) for name in PARTITIONS])
+
+
+def with_partitions(
+    events: DataFrame,
+    source_date: F.Column | dt.date | str | None = None,
+    schema: StructType = schemas.EVENT,
+    partition_field: str = "created_at",
+) -> DataFrame:
+    """The columns of ``schema`` plus ``event_date`` and ``source_date``.
+
+    ``event_date`` is the UTC day of the timestamp ``partition_field``.
 
     ``source_date`` defaults to the date in ``source_file``; a date (or ISO
     text) sets it for the whole batch.
@@ -40,17 +53,18 @@ def with_partitions(events: DataFrame, source_date: F.Column | dt.date | str | N
     else:
         src = F.lit(T.as_date(source_date))
     return events.select(
-        *[f.name for f in schemas.EVENT.fields],
-        T.day("created_at").alias("event_date"),
+        *schema.fieldNames(),
+        T.day(partition_field).alias("event_date"),
         src.cast("date").alias("source_date"),
     )
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw table with its explicit schema (empty when absent)."""
+def read_raw(spark: SparkSession, path: str, schema: StructType = schemas.EVENT) -> DataFrame:
+    """The raw table with its explicit record schema (empty when absent)."""
+    full = raw_schema(schema)
     if not fs.exists(spark, path):
-        return spark.createDataFrame([], schemas.RAW_EVENTS)
-    return spark.read.schema(schemas.RAW_EVENTS).parquet(path).select(*schemas.RAW_EVENTS.fieldNames())
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).select(*full.fieldNames())
 
 
 def _source_day_counts(spark: SparkSession, path: str, days: set[dt.date] | None = None) -> dict[dt.date, int]:
@@ -73,6 +87,7 @@ def load(
     path: str,
     mode: str = REPLACE_SOURCE_DAY,
     source_days: Iterable[dt.date | str] | None = None,
+    schema: StructType = schemas.EVENT,
 ) -> DataFrame:
     """Load a batch of typed events (with ``event_date`` and ``source_date``).
 
@@ -99,7 +114,7 @@ def load(
     # every stored day is counted once beforehand.
     before = _source_day_counts(spark, path, declared if source_days is not None else None)
     obs = Observation()
-    observed = batch.select(*schemas.RAW_EVENTS.fieldNames()).observe(
+    observed = batch.select(*raw_schema(schema).fieldNames()).observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(

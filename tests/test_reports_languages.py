@@ -13,6 +13,7 @@ CASES = [
     (L.top_languages_by_period_job, L.TOP_LANGUAGES_BY_PERIOD_SQL),
     (L.language_cooccurrence_job, L.LANGUAGE_COOCCURRENCE_SQL),
     (L.language_name_variants_job, L.LANGUAGE_NAME_VARIANTS_SQL),
+    (L.language_bytes_share_job, L.LANGUAGE_BYTES_SHARE_SQL),
     (L.unmatched_language_repos_job, L.UNMATCHED_LANGUAGE_REPOS_SQL),
 ]
 
