@@ -52,7 +52,8 @@ def _store_pairs(batch: DataFrame, batch_id: int, state_path: str) -> tuple[set[
         F.max(F.col("event_date").isNull().cast("int")).alias("null_day"),
     )
     (
-        observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        store.balanced(observed, ["event_date"], small=True)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id").parquet(state_path)
     )
     got = store.observed_metrics(obs, pairs)
@@ -137,9 +138,10 @@ def start_hourly_type_counts(
 ) -> StreamingQuery:
     """Hourly event counts per type with an event-time watermark.
 
-    Rows older than the watermark when they arrive are dropped; an hour is
-    written once the watermark passes its end (append mode, exactly-once
-    file sink).
+    Each batch stores the current count of the hours it changed, so the newest
+    hours are there before the watermark closes them; read the result with
+    :func:`read_hourly_type_counts`.  A replayed batch overwrites its own
+    counts.  Rows older than the watermark when they arrive are dropped.
     """
     counts = (
         stream.where(F.col("created_at").isNotNull())
@@ -148,14 +150,24 @@ def start_hourly_type_counts(
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("hour_start"), "type", "events")
     )
+
+    def store_counts(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
     return (
-        counts.writeStream.format("parquet").outputMode("append")
+        counts.writeStream.foreachBatch(store_counts).outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start(out_path)
+        .start()
     )
 
 
+def read_hourly_type_counts(spark: SparkSession, path: str) -> DataFrame:
+    """hour_start, type, events: the latest stored count of every hour and type."""
+    stored = spark.read.schema("hour_start timestamp, type string, events bigint, batch_id bigint").parquet(path)
+    return stored.groupBy("hour_start", "type").agg(F.max_by("events", "batch_id").alias("events"))
+
+
 def read_fact(spark: SparkSession, fact_path: str, schema) -> DataFrame:
     return store.read_stored(spark, fact_path, schema, "report_date")
 
