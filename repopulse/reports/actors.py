@@ -20,12 +20,17 @@ def top_actors_by_events(loaded: DataFrame, k: int = 50) -> DataFrame:
     The global top-k is Spark's take-ordered (a per-partition top-k merged
     once), so no full sort of all accounts happens.
     """
-    per_actor = loaded.where(F.col("actor.id").isNotNull()).groupBy(F.col("actor.id").alias("actor_id")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("repo.id").alias("repos"),
-        F.max_by(
-            "actor.login", F.struct(F.col("created_at").isNotNull(), F.col("created_at"), F.col("actor.login"))
-        ).alias("actor_login"),
+    # Counting each login and repository first leaves few rows for the sort
+    # that max_by needs.
+    per_repo = loaded.where(F.col("actor.id").isNotNull()).groupBy(
+        F.col("actor.id").alias("actor_id"), F.col("actor.login").alias("actor_login"),
+        F.col("repo.id").alias("repo_id"),
+    ).agg(F.count(F.lit(1)).alias("events"), F.max("created_at").alias("last_seen"))
+    latest = F.struct(F.col("last_seen").isNotNull(), F.col("last_seen"), F.col("actor_login"))
+    per_actor = per_repo.groupBy("actor_id").agg(
+        F.sum("events").alias("events"),
+        F.count_distinct("repo_id").alias("repos"),
+        F.max_by("actor_login", latest).alias("actor_login"),
     )
     top = per_actor.orderBy(F.col("events").desc(), F.col("actor_id").asc()).limit(k)
     # At most k rows remain, so ranking them in one partition is bounded.

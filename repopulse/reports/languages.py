@@ -148,7 +148,7 @@ def language_name_variants(repo_langs: DataFrame) -> DataFrame:
     """Language names that differ only by letter case or surrounding spaces."""
     names = languages.repo_languages(repo_langs).where(F.col("language_name").isNotNull())
     per_name = names.groupBy("language_name").agg(F.count_distinct("repo_name").alias("repos")).withColumn(
-        "canonical", F.lower(F.trim("language_name"))
+        "canonical", F.lower(F.regexp_replace("language_name", r"^\s+|\s+$", ""))
     )
     clashing = per_name.groupBy("canonical").agg(F.count(F.lit(1)).alias("spellings")).where("spellings > 1")
     return per_name.join(clashing, "canonical").select("canonical", "language_name", "repos")
@@ -320,7 +320,7 @@ GROUP BY 1, 2
 LANGUAGE_NAME_VARIANTS_SQL = """
 WITH n AS (SELECT l.name AS language_name, count(DISTINCT repo_name) AS repos
            FROM (SELECT repo_name, unnest(language) AS l FROM repo_langs) WHERE l.name IS NOT NULL GROUP BY 1),
-c AS (SELECT lower(trim(language_name)) AS canonical, language_name, repos FROM n)
+c AS (SELECT lower(regexp_replace(language_name, '^\\s+|\\s+$', '', 'g')) AS canonical, language_name, repos FROM n)
 SELECT canonical, language_name, CAST(repos AS BIGINT) AS repos FROM c
 WHERE canonical IN (SELECT canonical FROM c GROUP BY 1 HAVING count(*) > 1)
 """

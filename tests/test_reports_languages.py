@@ -2,6 +2,7 @@
 
 import pytest
 
+from repopulse import schemas
 from repopulse.reports import languages as L
 from tests.helpers import assert_matches_sql, duck, rows_of_spark
 
@@ -42,3 +43,9 @@ def test_approx_language_activity_within_five_percent(spark, data_dir, folder):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= 0.05 * n
+
+
+def test_name_variants_ignore_tabs_around_a_name(spark):
+    langs = spark.createDataFrame([("a/x", [("C", 1)]), ("b/y", [("\tc ", 1)]), ("c/z", [("Ada", 1)])], schemas.REPO_LANGS)
+    got = {(r.canonical, r.language_name) for r in L.language_name_variants(langs).collect()}
+    assert got == {("c", "C"), ("c", "\tc ")}
