@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StringType, StructType, TimestampType
 
 from repopulse import schemas
 
@@ -69,15 +69,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _misfits(v: Column, path: str, kind: DataType) -> list[Column]:
-    """Conditions under which a present value cannot be loaded as ``kind``."""
+def _misfits(v: Column, path: str, kind: DataType, text_only: bool = False) -> list[Column]:
+    """Conditions under which a present value cannot be loaded as ``kind``.
+
+    With ``text_only``, a text field takes JSON strings alone.
+    """
     found = _kind(v, path)
     if isinstance(kind, StructType):
-        inner = [c for f in kind.fields for c in _misfits(v, f"{path}.{f.name}", f.dataType)]
+        inner = [c for f in kind.fields for c in _misfits(v, f"{path}.{f.name}", f.dataType, text_only)]
         return [~found.startswith("OBJECT"), *inner]
     if isinstance(kind, StringType):
         # Any JSON value has a text form, but an event id must be text itself.
-        return [found != "STRING"] if path == "id" else []
+        return [found != "STRING"] if text_only or path == "id" else []
+    if isinstance(kind, BooleanType):
+        return [found != "BOOLEAN"]
     unreadable = found.isNotNull() & F.try_variant_get(v, f"$.{path}", kind.simpleString()).isNull()
     if isinstance(kind, TimestampType):
         text = F.try_variant_get(v, f"$.{path}", "string")
@@ -93,6 +98,23 @@ def has_bad_field(v: str | Column, schema: StructType = schemas.EVENT) -> Column
     return F.coalesce(F.greatest(F.lit(False), *misfits), F.lit(False))
 
 
+def _added(schema: StructType, earlier: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
+    """Paths and types of the fields that ``schema`` has and ``earlier`` lacks."""
+    fields = []
+    for f in schema.fields:
+        if f.name not in earlier.fieldNames():
+            fields.append((prefix + f.name, f.dataType))
+        elif isinstance(f.dataType, StructType):
+            fields += _added(f.dataType, earlier[f.name].dataType, f"{prefix}{f.name}.")
+    return fields
+
+
+def added_field_misfits(v: str | Column, schema: StructType, earlier: StructType = schemas.EVENT) -> Column:
+    """Whether a field that ``schema`` adds to ``earlier`` holds a value of another JSON type."""
+    misfits = [c for path, kind in _added(schema, earlier) for c in _misfits(_col(v), path, kind, text_only=True)]
+    return F.coalesce(F.greatest(F.lit(False), F.lit(False), *misfits), F.lit(False))
+
+
 def reason(
     line: str | Column = "line", v: str | Column | None = None, schema: StructType = schemas.EVENT
 ) -> Column:

@@ -89,9 +89,7 @@ def _name_day_files(spark: SparkSession, day_dirs: list[tuple[str | None, str]])
         day = T.as_date(path.rstrip("/").rsplit("source_date=", 1)[1])
         parts = [e for e in fs.data_files(spark, path) if e.name.startswith("part-")]
         if parts:
-            target = f"{path}/{daily_object_name(type_name, day)}"
-            fs.delete(spark, target)
-            fs.rename(spark, parts[0].path, target)
+            fs.rename(spark, parts[0].path, f"{path}/{daily_object_name(type_name, day)}")
 
 
 def compact_daily(

@@ -10,9 +10,10 @@ later day's archive delivered for an earlier event day live in their own
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -67,18 +68,24 @@ def read_raw(spark: SparkSession, path: str, schema: StructType = schemas.EVENT)
     return spark.read.schema(full).parquet(path).select(*full.fieldNames())
 
 
-def _source_day_counts(spark: SparkSession, path: str, days: set[dt.date] | None = None) -> dict[dt.date, int]:
-    """Stored rows per source day (of ``days`` only, by partition pruning,
-    when given); answered from Parquet footers."""
-    if not fs.exists(spark, path):
+def _partition_counts(
+    spark: SparkSession, path: str, days: set[dt.date] | None = None
+) -> dict[tuple[dt.date | None, dt.date], int]:
+    """Stored rows per (event_date, source_date), of the source days ``days``
+    only when given; answered from Parquet footers."""
+    if not fs.exists(spark, path) or days == set():
         return {}
     stored = read_raw(spark, path)
     if days is not None:
-        if not days:
-            return {}
         stored = stored.where(F.col("source_date").isin(sorted(days)))
-    counts = stored.groupBy("source_date").count().collect()
-    return {r["source_date"]: r["count"] for r in counts}
+    return {(r["event_date"], r["source_date"]): r["count"] for r in stored.groupBy(*PARTITIONS).count().collect()}
+
+
+def _per_source_day(counts: dict[tuple[dt.date | None, dt.date], int]) -> Counter:
+    total = Counter()
+    for (_, source), rows in counts.items():
+        total[source] += rows
+    return total
 
 
 def load(
@@ -94,7 +101,7 @@ def load(
     Modes:
 
     * ``replace_source_day`` (default): the batch's source days are replaced,
-      partitions those days no longer fill are deleted; reloading is a no-op.
+      partitions those days no longer fill are emptied; reloading is a no-op.
     * ``append``: rows are added; loading a day twice stores it twice.
     * ``overwrite``: the table becomes exactly the batch.
 
@@ -112,16 +119,17 @@ def load(
     rows_before = read_raw(spark, path).count()
     # Without declared days the batch's days are unknown until written, so
     # every stored day is counted once beforehand.
-    before = _source_day_counts(spark, path, declared if source_days is not None else None)
+    stored = _partition_counts(spark, path, declared if source_days is not None else None)
+    before = _per_source_day(stored)
     obs = Observation()
-    observed = batch.select(*raw_schema(schema).fieldNames()).observe(
+    observed = store.balanced(batch.select(*raw_schema(schema).fieldNames()), PARTITIONS).observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(
             F.struct(F.col("event_date").cast("string"), F.col("source_date").cast("string"))
         ).alias("parts"),
     )
-    writer = store.balanced(observed, PARTITIONS).write.partitionBy(*PARTITIONS)
+    writer = observed.write.partitionBy(*PARTITIONS)
     if mode == APPEND:
         writer.mode("append").parquet(path)
     elif mode == OVERWRITE:
@@ -131,8 +139,10 @@ def load(
     written = {(p[0], p[1]) for p in (store.observed_metrics(obs, batch).get("parts") or [])}
     days = sorted(declared | {T.as_date(s) for _, s in written if s is not None})
     if mode == REPLACE_SOURCE_DAY:
-        _drop_stale(spark, path, days, written)
-    after = _source_day_counts(spark, path, set(days))
+        for event, source in stored:
+            if source in days and (event and event.isoformat(), source.isoformat()) not in written:
+                store.empty_partition(spark, _folder(path, event, source), schema)
+    after = _per_source_day(_partition_counts(spark, path, set(days)))
     audit = []
     total = 0 if mode == OVERWRITE else rows_before
     for d in days:
@@ -149,15 +159,26 @@ def load(
     return spark.createDataFrame(audit, "source_date date, batch_rows bigint, total_rows bigint")
 
 
-def _drop_stale(spark: SparkSession, path: str, days: list[dt.date], written: set) -> None:
-    """Delete (event_date, source_date) partitions of reloaded days that the
-    new batch did not write.  One listing covers every leaf partition."""
-    wanted = {d.isoformat() for d in days}
-    for entry in fs.glob(spark, f"{path}/event_date=*/source_date=*"):
-        event_dir, source_dir = entry.path.rstrip("/").rsplit("/", 2)[-2:]
-        source = fs.unescape(source_dir.split("=", 1)[1])
-        if source not in wanted:
-            continue
-        value = fs.unescape(event_dir.split("=", 1)[1])
-        if (None if value == fs.NULL_PARTITION else value, source) not in written:
-            fs.delete(spark, entry.path)
+def _folder(path: str, event_day: dt.date | None, source_day: dt.date | None) -> str:
+    names = [fs.NULL_PARTITION if d is None else d.isoformat() for d in (event_day, source_day)]
+    return f"{path}/event_date={names[0]}/source_date={names[1]}"
+
+
+def erase_rows(spark: SparkSession, path: str, erased: Column, schema: StructType = schemas.EVENT) -> int:
+    """Remove the rows for which ``erased`` holds; returns the partitions rewritten.
+
+    Partitions without such a row are neither read whole nor written.
+    """
+    table = read_raw(spark, path, schema)
+    key = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(fs.NULL_PARTITION)) for c in PARTITIONS])
+    touched = {r.key for r in table.where(erased).select(key.alias("key")).distinct().collect()}
+    if not touched:
+        return 0
+    kept = table.where(key.isin(sorted(touched)) & ~F.coalesce(erased, F.lit(False)))
+    obs = Observation()
+    balanced = store.balanced(kept, PARTITIONS).observe(obs, F.collect_set(key).alias("parts"))
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
+    for left_empty in touched - set(store.observed_metrics(obs, kept).get("parts") or []):
+        event_day, source_day = left_empty.split("/")
+        store.empty_partition(spark, f"{path}/event_date={event_day}/source_date={source_day}", schema)
+    return len(touched)

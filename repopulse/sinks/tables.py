@@ -3,12 +3,13 @@
 Parquet has no MERGE, so incremental refreshes replace whole partitions
 with dynamic partition overwrite.  Dynamic overwrite leaves a partition
 alone when the new data has no rows for it, so after each write the
-stale partitions in the refreshed range are deleted explicitly.
+stale partitions in the refreshed range are overwritten with no rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -35,7 +36,8 @@ def _observed(df: DataFrame, partition_col: str | None) -> tuple[DataFrame, Obse
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
     if partition_col:
-        metrics.append(F.collect_set(F.col(partition_col).cast("string")).alias("parts"))
+        value = F.coalesce(F.col(partition_col).cast("string"), F.lit(fs.NULL_PARTITION))
+        metrics.append(F.collect_set(value).alias("parts"))
     return df.observe(obs, *metrics), obs
 
 
@@ -52,7 +54,8 @@ def observed_metrics(obs: Observation, df: DataFrame) -> dict:
 
 def _result(obs: Observation, df: DataFrame) -> WriteResult:
     got = observed_metrics(obs, df)
-    return WriteResult(int(got.get("rows", 0) or 0), set(got.get("parts", []) or []))
+    values = {None if v == fs.NULL_PARTITION else v for v in got.get("parts") or []}
+    return WriteResult(int(got.get("rows", 0) or 0), values)
 
 
 def with_comments(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
@@ -94,9 +97,9 @@ def write_partitioned(
     """
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
-    df, obs = _observed(with_comments(df, comments), partition_col)
+    df, obs = _observed(balanced(with_comments(df, comments), [partition_col], small), partition_col)
     (
-        balanced(df, [partition_col], small).write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(path)
@@ -121,18 +124,18 @@ def replace_partitions(
     comments: dict[str, str] | None = None,
     small: bool = False,
 ) -> WriteResult:
-    """Replace the partitions present in ``df``; delete stale ones from ``since`` on.
+    """Replace the partitions present in ``df``; empty stale ones from ``since`` on.
 
     Partitions of ``df`` are overwritten (dynamic overwrite).  Existing
     non-NULL partitions with a value on or after ``since`` that ``df`` did
-    not write are removed, so a recomputed day that lost all its rows does
+    not write are emptied, so a recomputed day that lost all its rows does
     not linger.  Reruns with the same input leave the same table.
     """
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
-    df, obs = _observed(with_comments(df, comments), partition_col)
+    df, obs = _observed(balanced(with_comments(df, comments), [partition_col], small), partition_col)
     (
-        balanced(df, [partition_col], small).write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -141,10 +144,44 @@ def replace_partitions(
     if since is not None:
         for value in fs.partition_values(spark, path, partition_col):
             if value is not None and value not in result.partitions and T.as_date(value) >= since:
-                fs.delete(spark, f"{path}/{partition_col}={value}")
+                empty_partition(spark, f"{path}/{partition_col}={value}", df.drop(partition_col).schema)
     return result
 
 
+def replace_days(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_col: str,
+    days: Iterable[dt.date | None],
+    comments: dict[str, str] | None = None,
+    small: bool = False,
+) -> WriteResult:
+    """Replace exactly the partitions of ``days`` by the rows of ``df``.
+
+    ``None`` stands for the NULL day.  ``df`` may be read from the same table:
+    its partitions are swapped only after all rows are written.
+    """
+    result = replace_partitions(spark, df, path, partition_col, comments=comments, small=small)
+    stored = set(fs.partition_values(spark, path, partition_col))
+    for value in {None if d is None else d.isoformat() for d in days} & stored - result.partitions:
+        folder = f"{path}/{partition_col}={fs.NULL_PARTITION if value is None else value}"
+        empty_partition(spark, folder, df.drop(partition_col).schema)
+    return result
+
+
+def empty_partition(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Overwrite one partition folder with no rows."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
+
+def in_days(column: str, days: Iterable[dt.date | None]) -> Column:
+    """Whether a date column holds one of ``days``; ``None`` matches NULL."""
+    days = set(days)
+    dated = F.coalesce(F.col(column).isin(sorted(d for d in days if d is not None)), F.lit(False))
+    return dated | F.col(column).isNull() if None in days else dated
+
+
 def read_stored(
     spark: SparkSession,
     path: str,
@@ -171,20 +208,13 @@ def latest_day(spark: SparkSession, path: str, partition_col: str) -> dt.date |
     """High-water mark of a day-partitioned table.
 
     ``None`` when the table does not exist (a first build); 1900-01-01 when
-    it exists with no dated partition.  Read from the partition folders, so
-    no data file is opened.
+    it exists with no dated row.  Read from the partition folders; only the
+    newest are opened, until one holds a row.
     """
     if not fs.exists(spark, path):
         return None
-    days = [T.as_date(v) for v in fs.partition_values(spark, path, partition_col) if v is not None]
-    return max(days) if days else T.EMPTY_MARK
-
-
-def stored_rows(spark: SparkSession, path: str, schema: StructType, partition_col: str | None = None) -> int:
-    """Rows of a stored table (Parquet footers answer this without a data
-    scan); an absent or empty folder holds 0 rows."""
-    return read_stored(spark, path, schema, partition_col).count()
-
-
-def partition_filter(partition_col: str, since: dt.date) -> Column:
-    return F.col(partition_col) >= F.lit(since)
+    days = [v for v in fs.partition_values(spark, path, partition_col) if v is not None]
+    for value in sorted(days, reverse=True):
+        if not spark.read.parquet(f"{path}/{partition_col}={value}").isEmpty():
+            return T.as_date(value)
+    return T.EMPTY_MARK
