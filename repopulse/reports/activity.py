@@ -85,41 +85,46 @@ def day_spine(days: DataFrame, day_col: str = "report_date") -> DataFrame:
 def rolling_week(create: DataFrame, width: int = 7) -> DataFrame:
     """Distinct repositories and events over the trailing ``width`` days.
 
-    Each distinct (day, repository) pair is copied into the ``width``
-    windows that contain it, so the window counts are exact distinct counts
-    and the fan-out is bounded by ``width``.
+    Events are first reduced to one row per day and repository; each is
+    copied into the ``width`` windows that contain it, so the window counts
+    are exact distinct counts and the fan-out is bounded by ``width``.
     """
-    dated = create.where(F.col("created_at").isNotNull()).select(
+    day_repos = create.where(F.col("created_at").isNotNull()).groupBy(
         T.day("created_at").alias("d"), F.col("repo.id").alias("repo_id")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    windows = (
+        day_repos.select(F.explode(F.sequence("d", F.date_add("d", width - 1))).alias("report_date"), "repo_id", "n")
+        .groupBy("report_date", "repo_id").agg(F.sum("n").alias("n"))
+        .groupBy("report_date").agg(F.count("repo_id").alias("repos"), F.sum("n").alias("n"))
     )
-    window_days = F.explode(F.sequence("d", F.date_add("d", width - 1))).alias("report_date")
-    repos = (
-        dated.where(F.col("repo_id").isNotNull()).distinct()
-        .select(window_days, "repo_id")
-        .groupBy("report_date").agg(F.count_distinct("repo_id").alias("active_repos_7d"))
+    # One entry per day; the last day with events is followed by width - 1 more windows.
+    found = windows.agg(
+        F.min("report_date").alias("first"), F.date_sub(F.max("report_date"), width - 1).alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("report_date", F.struct("repos", "n")))).alias("counts"),
     )
-    rows = (
-        dated.groupBy("d").agg(F.count(F.lit(1)).alias("n"))
-        .select(window_days, "n")
-        .groupBy("report_date").agg(F.sum("n").alias("create_events_7d"))
-    )
-    spine = day_spine(dated.select(F.col("d").alias("report_date")))
-    return spine.join(repos, "report_date", "left").join(rows, "report_date", "left").select(
+    return found.select(F.explode(F.sequence("first", "last")).alias("report_date"), "counts").select(
         "report_date",
-        F.coalesce("active_repos_7d", F.lit(0)).cast("bigint").alias("active_repos_7d"),
-        F.coalesce("create_events_7d", F.lit(0)).cast("bigint").alias("create_events_7d"),
+        F.coalesce(F.col("counts")[F.col("report_date")]["repos"], F.lit(0)).cast("bigint").alias("active_repos_7d"),
+        F.coalesce(F.col("counts")[F.col("report_date")]["n"], F.lit(0)).cast("bigint").alias("create_events_7d"),
     )
 
 
 def weekly_activity(create: DataFrame) -> DataFrame:
-    """Per ISO week: distinct repositories, events and days with events."""
+    """Per ISO week: distinct repositories, events and days with events.
+
+    Events are reduced to one row per week and repository, with one bit for
+    each weekday seen.
+    """
+    weekday_bit = F.expr("shiftleft(1, weekday(created_at))")
     return (
         create.where(F.col("created_at").isNotNull())
-        .groupBy(T.week_start("created_at").alias("week_start"))
+        .groupBy(T.week_start("created_at").alias("week_start"), F.col("repo.id").alias("repo_id"))
+        .agg(F.count(F.lit(1)).alias("events"), F.bit_or(weekday_bit).alias("weekdays"))
+        .groupBy("week_start")
         .agg(
-            F.count_distinct("repo.id").alias("active_repos_number"),
-            F.count(F.lit(1)).alias("create_events_number"),
-            F.count_distinct(T.day("created_at")).alias("days_observed"),
+            F.count("repo_id").alias("active_repos_number"),
+            F.sum("events").alias("create_events_number"),
+            F.bit_count(F.bit_or("weekdays")).cast("bigint").alias("days_observed"),
         )
     )
 
@@ -213,11 +218,19 @@ def approx_daily_active_repos(create: DataFrame) -> DataFrame:
 
 
 def event_type_daily_counts(loaded: DataFrame) -> DataFrame:
-    """Per day and type: events, distinct repositories, distinct actors."""
-    return loaded.groupBy(T.day("created_at").alias("report_date"), "type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("repo.id").alias("repos"),
-        F.count_distinct("actor.id").alias("actors"),
+    """Per day and type: events, distinct repositories, distinct actors.
+
+    Repeats of a repository and account are collapsed before the distinct
+    counts, which copy each row they read.
+    """
+    pairs = loaded.groupBy(
+        T.day("created_at").alias("report_date"), "type",
+        F.col("repo.id").alias("repo_id"), F.col("actor.id").alias("actor_id"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("report_date", "type").agg(
+        F.sum("n").alias("events"),
+        F.count_distinct("repo_id").alias("repos"),
+        F.count_distinct("actor_id").alias("actors"),
     )
 
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import time as T
 from repopulse.operators import activity, events, languages, topk
-from repopulse.reports.activity import AFTER, BEFORE, DEFAULT_CUTOFF, approx_distinct, observed_days, period
+from repopulse.reports.activity import DEFAULT_CUTOFF, approx_distinct, observed_days, period
 from repopulse.sources import tables
 
 
@@ -63,38 +63,32 @@ def language_trend_slopes(language_daily: DataFrame, daily: DataFrame, cutoff: s
     observed days in the period.
     """
     cut = F.lit(T.as_date(cutoff))
+    periods = {"before": F.col("report_date") < cut, "after": F.col("report_date") >= cut}
     t = T.days_since_epoch("report_date").cast("double")
-    per = F.when(F.col("report_date") < cut, F.lit(BEFORE)).otherwise(F.lit(AFTER))
-    period_stats = daily.groupBy(per.alias("period")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(t).alias("st"), F.sum(t * t).alias("stt")
+    # The daily fact has one row per day; each carries the sums of both periods.
+    all_days = Window.partitionBy()
+    totals = {
+        f"{name}_{period}": F.sum(F.when(inside, value)).over(all_days)
+        for period, inside in periods.items()
+        for name, value in {"n": F.lit(1.0), "t": t, "tt": t * t}.items()
+    }
+    days = daily.where(F.col("report_date").isNotNull()).select(
+        "report_date", F.col("active_repos_number").alias("day_repos"),
+        *[total.alias(name) for name, total in totals.items()],
     )
-    shares = language_share_daily(language_daily, daily).select(
-        "language_name", per.alias("period"), t.alias("t"), F.coalesce("share", F.lit(0.0)).alias("y")
-    )
-    lang_sums = shares.groupBy("language_name", "period").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty")
-    )
-    # One row per period (at most two): a bounded broadcast.
-    fitted = lang_sums.join(F.broadcast(period_stats), "period")
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when((F.col("n") >= 2) & (denom != 0), (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom)
-    per_lang = fitted.select("language_name", "period", slope.alias("slope"))
-    names = language_daily.where(F.col("report_date").isNotNull()).select("language_name").distinct()
-    both = per_lang.groupBy("language_name").agg(
-        F.max(F.when(F.col("period") == BEFORE, F.col("slope"))).alias("slope_before"),
-        F.max(F.when(F.col("period") == AFTER, F.col("slope"))).alias("slope_after"),
-    )
-    # A language absent from a whole period has share 0 on each of its days,
-    # so its slope there is 0 when the period has at least two days.
-    observed = {r["period"]: r["n"] for r in period_stats.collect()}
-    zero_before = F.lit(0.0) if observed.get(BEFORE, 0) >= 2 else F.lit(None).cast("double")
-    zero_after = F.lit(0.0) if observed.get(AFTER, 0) >= 2 else F.lit(None).cast("double")
-    return names.join(both, "language_name", "left").select(
-        "language_name",
-        F.coalesce("slope_before", zero_before).alias("slope_before"),
-        F.coalesce("slope_after", zero_after).alias("slope_after"),
+    share = F.coalesce(F.try_divide(F.col("active_repos_number").cast("double"), F.col("day_repos")), F.lit(0.0))
+    sums = language_daily.join(days, "report_date").groupBy("language_name").agg(
+        *[F.max(name).alias(name) for name in totals],
+        *[F.sum(F.when(inside, share).otherwise(0.0)).alias(f"y_{period}") for period, inside in periods.items()],
+        *[F.sum(F.when(inside, t * share).otherwise(0.0)).alias(f"ty_{period}") for period, inside in periods.items()],
     )
 
+    def slope(period: str) -> Column:
+        n, st, stt, sy, sty = (F.col(f"{name}_{period}") for name in ("n", "t", "tt", "y", "ty"))
+        return F.when(n >= 2, (n * sty - st * sy) / (n * stt - st * st)).alias(f"slope_{period}")
+
+    return sums.select("language_name", slope("before"), slope("after"))
+
 
 def monthly_language_activity(create: DataFrame, repo_languages: DataFrame) -> DataFrame:
     """Per calendar month and language, distinct active repositories."""

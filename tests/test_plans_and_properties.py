@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from repopulse.operators import activity, events, languages
 from repopulse.plans import models
 from repopulse.plans import warehouse as wh
+from repopulse.reports import activity as activity_reports
+from repopulse.reports import languages as language_reports
+from repopulse.reports import repos
 from repopulse.sources import tables
 from tests import fixtures
 
@@ -93,3 +96,14 @@ def test_refresh_from_raw_table_prunes_old_event_days(spark, workdir):
     plan = _plan(recent)
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert {r.id for r in recent.collect()} == {"5", "7", "8", "9", "10", "11"}
+
+
+@pytest.mark.parametrize("job,scans", [
+    (activity_reports.rolling_week_activity_job, 1),
+    (activity_reports.weekly_activity_job, 1),
+    (repos.weekly_repo_retention_job, 1),
+    (language_reports.language_trend_slopes_job, 3),
+], ids=lambda v: getattr(v, "__name__", None))
+def test_reports_scan_each_input_once(spark, data_dir, job, scans):
+    # Slopes need both daily facts: events for each of them, and the languages.
+    assert _plan(job(spark, str(data_dir / "sf0.001"))).count("FileScan") == scans
