@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all documents that the one before kept; results are
-stored between stages, so a failed run loses one stage at most.
+stored between stages, so a failed run loses one stage at most.  Ids may be
+null or repeated: stages tell rows apart by numbers of their own.
 """
 
 from __future__ import annotations
@@ -10,19 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan
+from repopulse.operators.row_numbers import numbered
 from repopulse.session import scratch_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = quality_rules.judge(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.join(verdicts.where("not kept").select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
+    rows = numbered(docs)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
+    good = rows.select("row", "doc_id").join(labels, "doc_id", "left_semi").select("row", F.lit(1).alias("quality"))
+    rejected = quality_rules.judge(rows, good, key="row").where("not kept").select("row")
+    return rows.join(rejected.hint("shuffle_hash"), "row", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop all but one document of each group of near duplicates."""
-    groups = near_duplicates.group_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
+    """Drop all but one document of each group of near duplicates.
+
+    The one with the smallest id stays.  Rows are compared by their texts
+    alone, so repeated rows are duplicates, and different texts under one id
+    are not.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates.group_duplicates(rows, key="row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(kept.select("row").hint("shuffle_hash"), "row", "left_semi").select(docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +52,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut documents into pieces and pack these into sequences."""
-    return packing.packed_texts(docs, packing.plan_sequences(docs))
+    rows = numbered(docs)
+    packed = packing.packed_texts(rows, packing.plan_sequences(rows, key="row"), key="row", also=["doc_id"])
+    return packed.select("doc_id", *[c for c in packed.columns if c not in ("doc_id", "row")])
 
 
 STAGES = [

@@ -142,11 +142,16 @@ def plan_sequences(
     ).withColumnRenamed("doc", key)
 
 
-def packed_texts(docs: DataFrame, plan: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The plan with the text of every piece; keys must be unique in ``docs``."""
-    texts = docs.select(key, F.col(text).alias("_text"))
+def packed_texts(
+    docs: DataFrame, plan: DataFrame, key: str = "doc_id", text: str = "text", also: Sequence[str] = (),
+) -> DataFrame:
+    """The plan with the text of every piece, and the columns ``also`` of its document.
+
+    Keys must be unique and not null in ``docs``; number the rows where they may not be.
+    """
+    texts = docs.select(key, *also, F.col(text).alias("_text"))
     piece = F.substring(F.col("_text"), (F.col("start") + 1).cast("int"), (F.col("stop") - F.col("start")).cast("int"))
-    return texts.join(plan.hint("shuffle_hash"), key).select(*plan.columns, piece.alias(text))
+    return texts.join(plan.hint("shuffle_hash"), key).select(*plan.columns, *also, piece.alias(text))
 
 
 def document_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.words import slices
 from repopulse.operators.hot_keys import join_values
+from repopulse.operators.row_numbers import numbered
 from repopulse.session import scratch_dir, ship_package
 from repopulse.sinks import fs
 
@@ -180,14 +181,15 @@ def document_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, ledger: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
     """``docs`` with every secret replaced by ``[kind]``; all rows and columns stay.
 
     Overlapping secrets are replaced once, under the kind that starts first.
-    Keys are expected to be unique; a null key keeps its text as it is.
+    Repeated rows are redacted one by one.
     """
-    found = scan_versions(docs, ledger, path=key).where(F.size("findings") > 0).select(
-        F.col(key), F.col("findings").alias("_findings")
+    rows = numbered(docs, "_row")
+    found = scan_versions(rows, ledger, path="_row", text=text).where(F.size("findings") > 0).select(
+        "_row", F.col("findings").alias("_findings")
     )
     # Walk over the sorted findings, keeping the text rebuilt so far and the
     # place up to which the original has been used.
@@ -205,7 +207,7 @@ def redact(docs: DataFrame, ledger: str, key: str = "doc_id", text: str = "text"
         "_findings", start, step,
         lambda s: F.concat(s["done"], F.substring(F.col(text), (s["at"] + 1).cast("int"), F.length(text))),
     )
-    return docs.join(found.hint("shuffle_hash"), key, "left").select(*[
+    return rows.join(found.hint("shuffle_hash"), "_row", "left").select(*[
         F.when(F.col("_findings").isNull(), F.col(c)).otherwise(clean).alias(c) if c == text else c
         for c in docs.columns
     ])

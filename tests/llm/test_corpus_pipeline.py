@@ -1,7 +1,8 @@
 import random
 
 import corpus_pipeline
-from tests.llm.rows import docs
+from repopulse.llm import secret_scan
+from tests.llm.rows import DOCS, docs
 
 
 def text(rng, n=120):
@@ -22,6 +23,25 @@ def test_each_stage_takes_effect(spark, workdir):
     assert packed[0] == good and packed[5].endswith(" [assign] end")
 
 
+def test_null_and_repeated_ids_pass_once(spark, workdir):
+    """Made-up texts and passwords: repeated rows, rows without an id, two texts under one id."""
+    rng = random.Random(3)
+    secret, unnamed, clean, one, other = (text(rng) for _ in range(5))
+    rows = [(1, f"{secret} password=abcdefgh1 end")] * 3 + [
+        (None, f"{unnamed} password=abcdefgh2 end"), (None, clean), (None, clean), (None, "spam " * 200), (2, one), (2, other),
+    ]
+    table = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], DOCS)
+    table.write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    packed = sorted(((r.doc_id or 0, r.text) for r in corpus_pipeline.run(spark, workdir).collect()))
+    assert packed == sorted([
+        (1, f"{secret} [assign] end"), (0, f"{unnamed} [assign] end"), (0, clean), (2, one), (2, other),
+    ])
+    assert secret_scan.redact(table, f"{workdir}/ledger").where("text like '%password%'").count() == 0
+    assert secret_scan.redact(table, f"{workdir}/ledger").count() == len(rows)
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
