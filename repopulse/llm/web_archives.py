@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.words import slices
 from repopulse.operators.hot_keys import join_values
+from repopulse.operators.row_numbers import numbered
 from repopulse.session import scratch_dir, ship_package
 
 LEAST_SHARED = 100  # bytes from which equal payloads are stored once
@@ -66,13 +67,16 @@ def unchunked(body: bytes) -> bytes:
 
 
 def page_records(page: dict, segment: int) -> list[bytes]:
-    """The records of one page."""
+    """The records of one page; ``key`` tells the records of pages apart, and
+    ``page``, the page's own key, is a header that may be missing."""
     identity = f"<{IDENTITY}{quote(page['key'], safe='')}>"
     headers = {
         "WARC-Type": "response", "WARC-Record-ID": identity, "WARC-Date": page["date"],
         "WARC-Target-URI": quote(page["url"], safe=":/?#[]@!$&'()*+,;=%~"), "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Content-Type": "application/http; msgtype=response",
     }
+    if page.get("page") is not None:
+        headers["Page-Key"] = quote(page["page"], safe="")
     if page["refers_to"] is not None:
         headers |= {
             "WARC-Type": "revisit", "WARC-Profile": PROFILE,
@@ -103,21 +107,26 @@ def write_archives(
 
     Of pages with equal payloads of at least ``LEAST_SHARED`` bytes, the one
     with the smallest key holds the payload.  A null page text is an empty
-    payload, a null address an empty one.  Keys must be unique and not null.
+    payload, a null address an empty one.  Keys may be null or repeated:
+    records are identified by row numbers.
     """
     spark = pages.sparkSession
     ship_package(spark)
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    digests_dir = scratch_dir(spark, "payload-digests")
-    pages.select(F.col(key).alias("key"), F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size")).write.parquet(digests_dir)
-    digests = spark.read.parquet(digests_dir)
-    first = digests.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("key").alias("first"))
-    decided = join_values(digests, first, "digest").select(
-        "key", "digest", F.when(F.col("first") < F.col("key"), F.col("first").cast("string")).alias("refers_to")
+    rows = numbered(pages.select(
+        F.col(key).alias("page"), F.coalesce(F.col(url), F.lit("")).alias("url"), payload.alias("payload"),
+        F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size"),
+    ))
+    digests = rows.select("row", "page", "digest", "size")
+    order = F.struct(F.col("page").isNull(), "page", "row")
+    first = digests.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min(order)["row"].alias("first"))
+    decided = join_values(digests.select("row", "digest"), first, "digest").select(
+        "row", F.when(F.col("first") != F.col("row"), F.col("first").cast("string")).alias("refers_to")
+    )
+    full = rows.join(decided.hint("shuffle_hash"), "row").select(
+        F.col("row").cast("string").alias("key"), F.col("page").cast("string").alias("page"),
+        "url", "payload", "digest", "refers_to", F.lit(date).alias("date"),
     )
-    full = pages.select(F.col(key).alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"), payload.alias("payload")).join(
-        decided.hint("shuffle_hash"), "key"
-    ).select(F.col("key").cast("string").alias("key"), "url", "payload", "digest", "refers_to", F.lit(date).alias("date"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -129,8 +138,8 @@ def write_archives(
     ).option("compression", "gzip").text(folder)
 
 
-SEGMENTS = "origin string, type string, digest string, refers_to string, number int, total long, block binary"
-HEADERS = {"warc-type": "type", "warc-payload-digest": "digest", "warc-refers-to": "refers_to",
+SEGMENTS = "origin string, type string, digest string, refers_to string, page string, number int, total long, block binary"
+HEADERS = {"warc-type": "type", "warc-payload-digest": "digest", "warc-refers-to": "refers_to", "page-key": "page",
            "warc-segment-number": "number", "warc-segment-total-length": "total"}
 
 
@@ -168,8 +177,10 @@ def records_in(pieces: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of gzip archives: ``(key, type, digest, refers_to, payload)``.
+    """One row per record of gzip archives: ``(record, key, type, digest, refers_to, payload)``.
 
+    ``record`` identifies the record, ``refers_to`` the one that holds the
+    payload; ``key`` is the page's own key, null if it has none.
     Continuation records are put together with the record they continue; a
     missing segment or a wrong total length fails the job.  A revisit record
     has the payload null.  An empty folder gives no rows.
@@ -179,7 +190,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in SEGMENTS.split(", ")]
-        kinds = [pa.string()] * 4 + [pa.int32(), pa.int64(), pa.binary()]
+        kinds = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
         rows: list[dict] = []
         size = 0
         pieces = (piece for batch in slices(batches) for piece in zip(batch[0].to_pylist(), batch[1].to_pylist()))
@@ -198,12 +209,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("number", "block")))
     joined = (
         segments.where("number is not null").groupBy("origin")
-        .agg(*[F.max(c).alias(c) for c in ("digest", "refers_to", "total")], parts.alias("parts"))
+        .agg(*[F.max(c).alias(c) for c in ("digest", "refers_to", "page", "total")], parts.alias("parts"))
         .withColumn("block", F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["block"])))
         .withColumn("block", F.when(
             (F.length("block") == F.col("total")) & (F.element_at("parts", -1)["number"] == F.size("parts")), F.col("block")
         ).otherwise(F.raise_error(F.concat(F.lit("Segments are missing of "), F.col("origin")))))
-        .select("origin", F.lit("response").alias("type"), "digest", "refers_to", "block")
+        .select("origin", F.lit("response").alias("type"), "digest", "refers_to", "page", "block")
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,16 +225,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 is_chunked = b"transfer-encoding: chunked" in head.lower()
                 payloads.append(None if kind == "revisit" else unchunked(body) if is_chunked else body)
             keys = [[None if v is None else unquote(v.strip("<>").removeprefix(IDENTITY)) for v in batch[c].to_pylist()]
-                    for c in ("origin", "refers_to")]
+                    for c in ("origin", "page", "refers_to")]
             digests = pa.array([d and d.removeprefix("sha256:") for d in batch["digest"].to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[0], pa.string()), batch["type"], digests, pa.array(keys[1], pa.string()),
-                 pa.array(payloads, pa.binary())],
-                names=["key", "type", "digest", "refers_to", "payload"],
+                [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.string()), batch["type"], digests,
+                 pa.array(keys[2], pa.string()), pa.array(payloads, pa.binary())],
+                names=["record", "key", "type", "digest", "refers_to", "payload"],
             )
 
     return whole.select(joined.columns).union(joined).mapInArrow(
-        decode, "key string, type string, digest string, refers_to string, payload binary"
+        decode, "record string, key string, type string, digest string, refers_to string, payload binary"
     )
 
 
@@ -232,15 +243,16 @@ def page_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, found_dir = scratch_dir(spark, "archives"), scratch_dir(spark, "archived-pages")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     read_archives(spark, folder).select(
-        F.col("key").cast("long").alias("page_id"), F.col("type").alias("record_type"),
+        F.col("record").cast("long").alias("record"), F.col("key").cast("long").alias("page_id"), F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"),
         F.length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest"),
     ).write.parquet(found_dir)
     found = spark.read.parquet(found_dir)
     # A revisit has the payload of the page it refers to.
     payload = found.where("record_type = 'response'").select(
-        F.col("page_id").alias("holder"), F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest")
+        F.col("record").alias("holder"), F.col("page_id").alias("holder_id"), F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest")
     )
-    return join_values(found.withColumn("holder", F.coalesce("refers_to", "page_id")), payload, "holder").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return join_values(found.withColumn("holder", F.coalesce("refers_to", "record")), payload, "holder").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), F.col("holder_id")).alias("refers_to"),
     )

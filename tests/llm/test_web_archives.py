@@ -31,6 +31,17 @@ def test_pages_come_back(spark, data_dir, workdir):
     assert found == expected({r.page_id: r.html for r in table.collect()})
 
 
+def test_null_and_repeated_keys(spark, workdir):
+    """Pages longer than a segment and short ones, each row of which comes back once."""
+    long = "".join(f"{i} " for i in range(20_000))
+    rows = [(7, "u", long), (7, "u", long), (None, "u", long + "x"), (None, "u", "short"), (None, None, None), (8, "u", long)]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{workdir}/pages.parquet")
+    found = web_archives.page_archives_job(spark, workdir).collect()
+    digest = {h: hashlib.sha256((h or "").encode()).hexdigest() for _, _, h in rows}
+    assert sorted((r.page_id or 0, r.payload_digest) for r in found) == sorted((k or 0, digest[h]) for k, _, h in rows)
+    assert sorted((r.page_id, r.refers_to) for r in found if r.record_type == "revisit") == [(7, 7), (8, 7)]
+
+
 def archive(folder, *records):
     os.makedirs(folder)
     with open(f"{folder}/a.warc.gz", "wb") as out:
