@@ -34,16 +34,16 @@ PHRASES = {
 
 # label | how texts name the licence | keywords, one of which must occur | SPDX identifiers, as words
 LICENSES = """
-apache-2.0 | apache (software )?licen[cs]e (version )?2( 0)? | apache | apache 2 0
+apache-2.0 | apache (software )?licen[cs]e (version |v)?2( 0)? | apache | apache (version |v)?2( 0)?
 apache-1.1 | apache (software )?licen[cs]e (version )?1 1 | apache | apache 1 1
 apache | apache (software )?licen[cs]e | apache | apache
-mit | (mit|expat)( x11)? licen[cs]e | licen | mit
 mit-0 | mit no attribution( licen[cs]e)? | attribution | mit 0
-bsd-2-clause | (2 clause|two clause|simplified|freebsd) bsd( licen[cs]e)? | bsd | bsd 2 clause
-bsd-3-clause | (3 clause|three clause|new|revised|modified) bsd( licen[cs]e)? | bsd | bsd 3 clause
-bsd-4-clause | (4 clause|four clause|original) bsd( licen[cs]e)? | bsd | bsd 4 clause
+mit | (mit|expat)( x11)? licen[cs]e | licen | mit
+bsd-2-clause | ((2 clause|two clause|simplified|freebsd) bsd|bsd (2|two) clause( simplified)?)( licen[cs]e)? | bsd | bsd 2 clause
+bsd-3-clause | ((3 clause|three clause|new|revised|modified) bsd|bsd (3|three) clause( new or revised| new| revised)?)( licen[cs]e)? | bsd | bsd 3 clause
+bsd-4-clause | ((4 clause|four clause|original) bsd|bsd (4|four) clause( original or old| original)?)( licen[cs]e)? | bsd | bsd 4 clause
+0bsd | (zero clause bsd|bsd zero clause)( licen[cs]e)? | bsd | 0bsd
 bsd | bsd( style)? licen[cs]e | bsd | bsd
-0bsd | zero clause bsd( licen[cs]e)? | bsd | 0bsd
 gpl-2.0 | (gnu )?(general public licen[cs]e|gpl) ?(version |v)?2( 0)? | gpl, general public | gpl 2 0( only| or later)?
 gpl-3.0 | (gnu )?(general public licen[cs]e|gpl) ?(version |v)?3( 0)? | gpl, general public | gpl 3 0( only| or later)?
 gpl | gnu (general public licen[cs]e|gpl) | gnu | gpl
@@ -94,11 +94,42 @@ cc-by | (creative commons attribution|cc by) ?[1-4]?( [05])? | cc by, creative c
 proprietary | (proprietary|commercial) licen[cs]e | licen | licenseref proprietary
 """
 
+# Licences given by their text or usual notice, not by name.
+# label | words of the text | words that must occur
+TEXTS = """
+ofl | permission is hereby granted free of charge to any person obtaining a copy of the font software | permission is hereby
+boost | permission is hereby granted free of charge to any person or organization obtaining a copy | permission is hereby
+mit-0 | permission is hereby granted free of charge( [^ ]+){30,80}? furnished to do so the software is provided | permission is hereby
+mit | permission is hereby granted free of charge( to any person obtaining a copy( of this software)?)? | permission is hereby
+0bsd | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted the software is provided | permission to use
+isc | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted | permission to use
+postgresql | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement | permission to use
+bsd-4-clause | redistribution and use in source and binary forms( [^ ]+){20,150}? advertising materials( [^ ]+){10,100}? endorse or promote | redistribution and use
+bsd-3-clause | redistribution and use in source and binary forms( [^ ]+){20,150}? endorse or promote | redistribution and use
+bsd-2-clause | redistribution and use in source and binary forms( [^ ]+){20,100}? provided with the distribution this software is provided | redistribution and use
+bsd | redistribution and use in source and binary forms | redistribution and use
+zlib | this software is provided as is without any express or implied warranty in no event will the authors be held liable | without any express
+unlicense | this is free and unencumbered software released into the public domain | unencumbered
+wtfpl | everyone is permitted to copy and distribute verbatim or modified copies of this license document | everyone is permitted
+cc0 | dedicated the work to the public domain | dedicated the work
+agpl-3.0 | modify it under the terms of the gnu affero general public license as published by the free software foundation (either )?version 3 | affero
+lgpl-2.1 | modify it under the terms of the gnu lesser general public license as published by the free software foundation (either )?version 2 1 | lesser
+lgpl-3.0 | modify it under the terms of the gnu lesser general public license as published by the free software foundation (either )?version 3 | lesser
+gpl-2.0 | modify it under the terms of the gnu general public license (version 2 as published by|as published by the free software foundation (either )?version 2) | modify it under
+gpl-3.0 | modify it under the terms of the gnu general public license as published by the free software foundation (either )?version 3 | modify it under
+mpl-2.0 | subject to the terms of the mozilla public license v(ersion)? ?2 0 | mozilla
+epl-1.0 | made available under the terms of the eclipse public license (v|version )?1 0 | eclipse
+epl-2.0 | made available under the terms of the eclipse public license (v|version )?2 0 | eclipse
+"""
+TEXT_SCORE = 0.95
+
 # How strong the evidence is, strongest first; {name} and {spdx} come from
 # the table above.  The order is the priority of the rules.
 STATEMENTS = (
     (r"spdx licen[cs]e identifier {spdx}", 1.0),
-    (r"(licensed|released|distributed|published|available|redistributed) under (the )?(terms of )?(the )?{name}", 0.9),
+    (r"(licensed|released|distributed|published|available|redistributed) under (the )?(terms of )?(the |an? )?{name}", 0.9),
+    # Short names are ordinary words, so they need a clear verb.
+    (r"(licensed|released) under (the )?(terms of )?(the )?{spdx}", 0.9),
     (r"(subject to|governed by|covered by|see) (the )?(terms of )?(the )?{name}", 0.7),
     (r"{name}", 0.5),
 )
@@ -115,13 +146,16 @@ class Rule:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All rules, best priority first: by kind of statement, then by table row."""
+    """All rules, best priority first: texts, then by kind of statement, then by table row."""
     licenses = [line.split(" | ") for line in LICENSES.strip().splitlines()]
-    found = []
+    found = [
+        Rule(label, (gate.encode(),), re.compile(f"(?<= )({body})(?= )".encode()), TEXT_SCORE)
+        for label, body, gate in (line.split(" | ") for line in TEXTS.strip().splitlines())
+    ]
     for template, score in STATEMENTS:
         for label, name, keywords, spdx in licenses:
             body = template.replace("{name}", f"({name})").replace("{spdx}", f"({spdx})")
-            gates = "spdx" if "{spdx}" in template else keywords
+            gates = keywords if "{name}" in template else "spdx" if "spdx " in template else "licensed under, released under"
             pattern = re.compile(f"(?<= )({body})(?= )".encode())
             found.append(Rule(label, tuple(k.encode() for k in gates.split(", ")), pattern, score))
     return tuple(found)
@@ -157,7 +191,8 @@ def detections(line: bytes) -> list[tuple[int, int, str, float]]:
 
 
 # Every rule and phrase holds one of these, so texts without them are done.
-SIGNS = (b"licen", b" cc", b"gpl", b"creative commons", b"rail", b"bsd", b"attribution", b"reserved", b"general public")
+SIGNS = (b"licen", b" cc", b"gpl", b"creative commons", b"rail", b"bsd", b"attribution", b"reserved", b"general public",
+         b"released under", *{line.split(" | ")[2].encode() for line in TEXTS.strip().splitlines()})
 
 
 def scan_text(text: bytes | None) -> dict:

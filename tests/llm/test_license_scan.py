@@ -55,3 +55,19 @@ def test_odd_rows(spark):
     assert found.count() == table.count()
     assert found.where("doc_id in (1, 2, 3)").where("n_words = 0 and labels = '' and score = 0").count() == 3
     assert license_scan.scan_licenses(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text, label", [
+    ("BSD 3-Clause License", "bsd-3-clause"), ('The BSD 2-Clause "Simplified" License', "bsd-2-clause"),
+    ("Licensed under Apache 2.0.", "apache-2.0"), ("Released under MIT", "mit"), ("Released under MIT-0", "mit-0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice appears", "isc"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Redistribution and use in source and binary forms, " + "with conditions " * 30 + "endorse or promote products", "bsd-3-clause"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+     "the Free Software Foundation, either version 3 of the License", "gpl-3.0"),
+])
+def test_usual_notices_and_licence_texts(text, label):
+    found = license_scan.scan_text(text.encode())
+    assert {d["label"] for d in found["detections"]} == {label} and found["score"] >= 0.5
