@@ -79,9 +79,37 @@ def settled(url: Column) -> Column:
     return url
 
 
+def resolved(link: Column, base: Column) -> Column:
+    """``link`` as an absolute address, seen from the address ``base``.
+
+    Null for an empty link, one that is no web address (``mailto:``), and a
+    relative one if ``base`` is not absolute.
+    """
+    origin = F.regexp_extract(base, r"^([^/?#]+://[^/?#]*)", 1)
+    own = F.regexp_extract(link, r"^([^?#]*)", 1)
+    folder = F.regexp_replace(path_of(base), r"[^/]*$", "")
+    path = F.when(F.startswith(own, F.lit("/")), own).otherwise(
+        F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), own)
+    )
+    # Walk down the path; ".." goes up again, but not above the host.
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    ))
+    return (
+        F.when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), link)
+        .when((link == "") | link.rlike(r"(?i)^[a-z][a-z0-9+.-]*:") | (origin == ""), F.lit(None))
+        .when(F.startswith(link, F.lit("//")), F.concat(F.substring_index(origin, "//", 1), link))
+        .when(F.startswith(link, F.lit("#")), base)
+        .when(F.startswith(link, F.lit("?")), F.concat(origin, path_of(base), link))
+        .otherwise(F.concat(origin, F.array_join(parts, "/"), F.regexp_extract(link, r"^[^?#]*(.*)$", 1)))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges ``(source, target)`` from a page's address to others of the same
-    page: its usual redirect, canonical link and refresh target."""
+    page: its usual redirect, canonical link and refresh target.  Relative
+    ones start from the page's ``<base>``, or else from its own address."""
     head = F.substring_index(F.col(html), "<body", 1)
     canonical = F.regexp_extract(
         F.regexp_extract(head, r"""(?is)(<link[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)""", 1),
@@ -91,7 +119,9 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         F.regexp_extract(head, r"""(?is)(<meta[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>)""", 1),
         r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1,
     )
-    absolute = [F.when(F.contains(link, F.lit("://")), settled(link)) for link in (canonical, refresh)]
+    base = F.regexp_extract(head, r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    start = F.coalesce(resolved(base, F.col(url)), F.col(url))
+    absolute = [F.when(link != "", settled(resolved(link, start))) for link in (canonical, refresh)]
     return (
         pages.select(F.col(url).alias("source"), F.explode(F.array(settled(F.col(url)), *absolute)).alias("target"))
         .where("source is not null and target is not null and source != target")

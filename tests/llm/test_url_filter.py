@@ -51,6 +51,25 @@ def test_decisions_reach_all_addresses_of_a_page(spark):
     assert set(verdicts(links.union(redirects)).values()) == {"allow"}
 
 
+def test_relative_links_are_resolved(spark):
+    cases = {
+        "/en/a": "https://a.com/en/a", "page2": "https://a.com/de/page2", "../b/./c?q=1": "https://a.com/b/c?q=1",
+        "../../../d": "https://a.com/d", "//host.org/a": "https://host.org/a", "?q=2": "https://a.com/de/x?q=2",
+        "http://b.org/y": "https://b.org/y", "/go?u=http://c.org": "https://a.com/go?u=http://c.org", "mailto:a": None, "#top": None,
+    }
+    link = '<head><link rel="canonical" href="{}"></head><body>'
+    rows = [(i, "https://a.com/de/x", link.format(href)) for i, href in enumerate(cases)]
+    for row, target in zip(rows, cases.values()):
+        found = url_filter.page_links(spark.createDataFrame([row], PAGES)).collect()
+        assert [r.target for r in found] == ([target] if target else [])
+    based = [(1, "https://a.com", '<base href="/fr/">' + link.format("z")), (2, "https://a.com", '<meta http-equiv="refresh" content="0; url=n">')]
+    found = url_filter.page_links(spark.createDataFrame(based, PAGES)).collect()
+    assert {r.target for r in found} == {"https://a.com/fr/z", "https://a.com/n"}
+    # A block on the page reaches the address that its relative link names.
+    pages = spark.createDataFrame([(1, "https://example.com/de/x", link.format("/about")), (2, "https://example.com/about", None)], PAGES)
+    assert {r.verdict for r in url_filter.judge(pages, url_filter.page_links(pages)).collect()} == {"block"}
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (1, None, None), (None, "https://x.net/", "")], PAGES)
     rows = url_filter.judge(pages, url_filter.page_links(pages)).collect()
