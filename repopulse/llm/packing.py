@@ -21,10 +21,12 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.llm.near_duplicates import group_duplicates
 from repopulse.llm.words import blank_words, slices
+from repopulse.operators.hot_keys import join_values
 from repopulse.session import scratch_dir, ship_package
 
 CAPACITY = 2048  # words
@@ -94,36 +96,52 @@ def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
                 rows += [(n, *piece, cluster) for n, piece in enumerate(found)]
             columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"].take(pa.array(at)), batch["source"].take(pa.array(at)), *columns],
-                names=["doc", "source", "piece", "start", "stop", "n_words", "cluster"],
+                [batch["doc"].take(pa.array(at)), batch["source"].take(pa.array(at)), batch["content"].take(pa.array(at)), *columns],
+                names=["doc", "source", "content", "piece", "start", "stop", "n_words", "cluster"],
             )
 
     return docs.mapInArrow(
-        read, f"doc {kind}, source string, piece long, start long, stop long, n_words long, cluster long"
+        read, f"doc {kind}, source string, content long, piece long, start long, stop long, n_words long, cluster long"
     )
 
 
+def _content(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("binary"))
+
+
+def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The group of near duplicates of each distinct text, as ``(content, near)``."""
+    texts = docs.select(_content(text).alias("content"), F.col(text).alias("text"))
+    groups = group_duplicates(texts, key="content")
+    return groups.groupBy("content").agg(F.min("component_id").alias("near"))
+
+
 def plan_sequences(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-    capacity: int = CAPACITY, per_source: int = PER_SOURCE,
+    capacity: int = CAPACITY, per_source: int = PER_SOURCE, near: DataFrame | None = None,
 ) -> DataFrame:
     """Where each piece of each document goes.
 
     Returns ``(key, piece, start, stop, n_words, sequence_id, offset)``: the
     piece is ``text[start:stop]`` in code points and takes ``n_words`` words
     of its sequence from ``offset`` on.  Texts that are equal word by word
-    form a cluster.  Every row of ``docs`` has at least one piece; that of a
+    form a cluster; so do near copies, if ``near`` has the groups that
+    ``near_copies`` finds.  Every row of ``docs`` has at least one piece; that of a
     null or wordless text is empty.  Rows without a source are not limited
     by it.  Repeated rows are copies like any others.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(
-        F.col(key).alias("doc"), F.col(source).cast("string").alias("source"), F.col(text).cast("binary").alias("text")
+        F.col(key).alias("doc"), F.col(source).cast("string").alias("source"), F.col(text).cast("binary").alias("text"),
+        _content(text).alias("content"),
     )
     pieces_dir = scratch_dir(spark, "pieces")
     _pieces(texts, capacity).withColumn("number", F.monotonically_increasing_id()).write.parquet(pieces_dir)
     pieces = spark.read.parquet(pieces_dir)
+    if near is not None:
+        grouped = F.when(F.col("cluster").isNotNull(), F.coalesce("near", "cluster"))
+        pieces = join_values(pieces, near, "content").withColumn("cluster", grouped)
     shards = -(-pieces.count() // SHARD_PIECES) or 1
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
 
@@ -156,4 +174,5 @@ def packed_texts(
 
 def document_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences."""
-    return plan_sequences(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return plan_sequences(docs, near=near_copies(docs))

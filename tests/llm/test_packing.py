@@ -63,3 +63,11 @@ def test_odd_rows(spark):
     assert Counter(r.doc_id for r in rows if r.piece == 0) == Counter(r.doc_id for r in table.collect())
     assert len({r.sequence_id for r in rows if r.doc_id in (5, 6)}) == 2
     assert packing.plan_sequences(table.limit(0)).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark, workdir):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words[:50] + [f"edit{i}"] + words[51:]) for i in range(3)]
+    docs(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+    rows = packing.document_sequences_job(spark, workdir).collect()
+    assert len(rows) == len({r.sequence_id for r in rows}) == 3
