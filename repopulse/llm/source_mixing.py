@@ -32,7 +32,7 @@ BLOCK_WORDS = 2048
 LEAST_BLOCKS = 1000
 SHARD_BLOCKS = 2048
 # Rows of a source that are put in order together.
-GROUP_ROWS = 1 << 16
+GROUP_ROWS = 1 << 11
 SHUFFLE_ROUNDS = 24
 # Levels of the tree between two exchanges: one node becomes 256.
 LEVELS_PER_TASK = 8
