@@ -134,9 +134,8 @@ def ingest_days(
         if good:
             # 3. Lake files of the kept lines, then the typed load from them.
             kept = staged.where(F.col("source_date").isin(good) & F.col("reason").isNull())
-            written = lake.compact_daily(spark, kept, lake_dir, by_type=types is not None)
-            # Read only what this run wrote: a day or type without lines keeps
-            # its earlier lake file, which no longer counts.
+            written = lake.compact_daily(spark, kept, lake_dir, by_type=types is not None, days=good, types=types)
+            # Read only what this run wrote, not the files of other types.
             daily = lake.read_daily(spark, lake_dir, by_type=types is not None, written=written)
             typed = daily.select(*J.typed_event("line", schema=schema), "source_date")
             batch = raw_sink.with_partitions(typed, F.col("source_date"), schema, partition_field)

@@ -21,6 +21,7 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -3,7 +3,8 @@
 Lines pass through unchanged (every field kept, including those the typed
 schema ignores).  Hourly slices are partitioned by type, source day and
 source hour; daily compaction leaves one gzip file per type and day under
-a deterministic name, and a rerun replaces it.
+a deterministic name.  A day written again holds exactly the new lines: its
+files are replaced, and those of types without lines left are emptied.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def split_by_type(
     ``output`` is ``json`` (plain text) or ``gz`` (gzip at ``level``).
     """
     if output not in OUTPUTS:
-        raise ValueError(f"Output not supported: {output}")
+        raise ValueError(f"output must be one of {', '.join(OUTPUTS)}, not {output!r}")
     writer = kept_lines(lines, types).hint("rebalance", "type", "source_date", "source_hour").write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("type", "source_date", "source_hour")
@@ -98,13 +99,20 @@ def compact_daily(
     lake_dir: str,
     level: int = 5,
     by_type: bool = True,
+    days: Iterable[dt.date] | None = None,
+    types: Iterable[str] | None = None,
 ) -> list[tuple[str | None, dt.date]]:
     """Merge hourly lines into one gzip file per type and day (per day with
     ``by_type=False``).
 
     Each day folder is replaced as a whole (dynamic partition overwrite) and
     its single file gets the day's object name, so rerunning a day replaces
-    its file instead of adding one.  Returns the (type, day) pairs written.
+    its file instead of adding one.
+
+    The lines stand for ``days`` and ``types`` as a whole: what the lake holds
+    of them and ``slices`` does not is emptied.  By default these are the days
+    that occur in ``slices``, and all types; pass ``types`` when the lines are
+    only those of some types.  Returns the (type, day) pairs written.
     """
     keys = ["type", "source_date"] if by_type else ["source_date"]
     obs = Observation()
@@ -124,9 +132,30 @@ def compact_daily(
     written = [(f[0] if by_type else None, T.as_date(f[-1])) for f in files]
     folders = _day_folders(spark, lake_dir, written)
     _name_day_files(spark, [(t, path) for (t, _), path in zip(written, folders)])
+    days = {day for _, day in written} if days is None else set(days)
+    types = None if types is None else set(types)
+    for (type_name, day), folder in _stored_files(spark, lake_dir, by_type).items():
+        replaced = day in days and (not by_type or types is None or type_name in types)
+        if replaced and (type_name, day) not in written:
+            spark.createDataFrame([], "value string").write.mode("overwrite").option("compression", "gzip").text(folder)
     return written
 
 
+def _stored_files(spark: SparkSession, lake_dir: str, by_type: bool) -> dict[tuple[str | None, dt.date], str]:
+    """Folder of every (type, day) whose named file the lake holds."""
+    parents = [(None, lake_dir)]
+    if by_type:
+        parents = [(t, f"{lake_dir}/type={t}") for t in fs.partition_values(spark, lake_dir, "type")]
+    found = {}
+    for type_name, parent in parents:
+        for e in fs.list_dir(spark, parent):
+            if e.is_dir and e.name.startswith("source_date="):
+                day = T.as_date(e.name.split("=", 1)[1])
+                if fs.exists(spark, f"{e.path}/{daily_object_name(type_name, day)}"):
+                    found[type_name, day] = e.path
+    return found
+
+
 def _day_folders(spark: SparkSession, lake_dir: str, files: list[tuple[str | None, dt.date]]) -> list[str]:
     """Folder of each (type, day) file; days of every type lie directly in the lake."""
     parents: dict[str | None, str] = {None: lake_dir}

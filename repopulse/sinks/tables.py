@@ -9,7 +9,8 @@ stale partitions in the refreshed range are overwritten with no rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from repopulse.functions import time as T
 from repopulse.sinks import fs
 
+LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 @dataclass
 class WriteResult:
@@ -78,10 +81,27 @@ def balanced(df: DataFrame, partition_cols: list[str], small: bool = False) -> D
     if small:
         spark = df.sparkSession
         writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(writers, *partition_cols)
+        # Rows grouped by day already would stay in the few tasks they are in
+        # if they were dealt by the day itself.
+        return df.repartition(writers, F.xxhash64(*partition_cols))
     return df.hint("rebalance", *partition_cols)
 
 
+@contextmanager
+def many_writers(spark: SparkSession) -> Iterator[None]:
+    """Let all cores share a partitioned write.
+
+    Its cost lies in the number of files, which adaptive execution does not
+    see when it merges small tasks by size.
+    """
+    before = spark.conf.get(LEAST_TASK_SIZE)
+    spark.conf.set(LEAST_TASK_SIZE, "1k")
+    try:
+        yield
+    finally:
+        spark.conf.set(LEAST_TASK_SIZE, before)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -98,12 +118,9 @@ def write_partitioned(
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(balanced(with_comments(df, comments), [partition_col], small), partition_col)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col)
+    with many_writers(df.sparkSession):
+        writer.parquet(path)
     return _result(obs, df)
 
 
@@ -134,12 +151,9 @@ def replace_partitions(
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(balanced(with_comments(df, comments), [partition_col], small), partition_col)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+    with many_writers(spark):
+        writer.parquet(path)
     result = _result(obs, df)
     if since is not None:
         for value in fs.partition_values(spark, path, partition_col):

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,8 +92,18 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 def classify(lines: DataFrame, schema: StructType = schemas.EVENT) -> DataFrame:
     """Add the parsed record, its reason code (NULL when clean) and its type."""
-    parsed = lines.withColumn("_v", J.parsed("line"))
-    return parsed.withColumn("reason", J.reason("line", "_v", schema)).withColumn("type", J.event_type("line", "_v"))
+    parsed = lines.withColumn("_v", _once(J.parsed("line")))
+    judged = parsed.withColumn("reason", _once(J.reason("line", "_v", schema)))
+    return judged.withColumn("type", J.event_type("line", "_v"))
+
+
+def _once(value: Column) -> Column:
+    """``value`` as a column that later filters read instead of computing it anew.
+
+    Spark moves a filter below the columns it uses by repeating their
+    expressions in it, but never below an explode.
+    """
+    return F.explode(F.array(value))
 
 
 def fail_on(df: DataFrame, reasons: list[str], what: str = "malformed record") -> DataFrame:
