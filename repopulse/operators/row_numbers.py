@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from repopulse.session import scratch_dir
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     """``rows`` with a unique number each in the column ``name``.
 
