@@ -39,7 +39,12 @@ BLOCK = 1 << 15
 BLOCK_INSIDE = 1 << 21
 BLOCK_OUTSIDE = 1 << 20
 
+# Partners of a document that are compared with it in one task.
+PARTNERS = 1 << 10
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST = (0x85EBCA6B, 0xC2B2AE35)
+_SECOND = (0xCC9E2D51, 0x1B873593)
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -47,12 +52,12 @@ def _mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _permute32(x: np.ndarray) -> np.ndarray:
-    """A fixed permutation of the 32-bit numbers, in place."""
+def _permute32(x: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
+    """One of the permutations of the 32-bit numbers, in place; factors must be odd."""
     x ^= x >> np.uint32(16)
-    x *= np.uint32(0x85EBCA6B)
+    x *= np.uint32(factors[0])
     x ^= x >> np.uint32(13)
-    x *= np.uint32(0xC2B2AE35)
+    x *= np.uint32(factors[1])
     return x
 
 
@@ -75,11 +80,11 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
 def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     """One row of ``length`` coordinates per non-empty set."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    # First permutation; the second is shifted for each coordinate.
-    places = _permute32((np.concatenate(sets) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+    # The second permutation is shifted for each coordinate.
+    places = _permute32((np.concatenate(sets) & np.uint64(0xFFFFFFFF)).astype(np.uint32), _FIRST)
     out = np.empty((length, len(sets)), np.uint32)
     for shift in range(length):
-        out[shift] = np.minimum.reduceat(_permute32(places + np.uint32(shift)), starts)
+        out[shift] = np.minimum.reduceat(_permute32(places + np.uint32(shift), _SECOND), starts)
     return out.T
 
 
@@ -159,9 +164,16 @@ def _similar(common, left, right, limit: int):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough, as edges ``(a, b)``."""
-    hub_sets = sets.select(F.col("doc").alias("hub"), F.col("set").alias("hub_set"))
-    both = join_values(pairs, hub_sets, "hub").join(sets, "doc")
+    """The pairs whose whole sets are similar enough, as edges ``(a, b)``.
+
+    The partners of a hub are dealt into parts, each with a copy of its set.
+    """
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).cast("int").alias("parts"))
+    dealt = join_values(pairs, parts, "hub").select("hub", "doc", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part"))
+    hub_sets = sets.join(parts.withColumnRenamed("hub", "doc"), "doc").select(
+        F.col("doc").alias("hub"), F.col("set").alias("hub_set"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    )
+    both = dealt.join(hub_sets, ["hub", "part"]).join(sets, "doc")
     common = F.size(F.array_intersect("set", "hub_set"))
     return both.where(_similar(common, F.size("set"), F.size("hub_set"), limit)).select(
         F.col("hub").alias("a"), F.col("doc").alias("b")
@@ -241,8 +253,8 @@ def group_duplicates(
     smallest key that can be reached over links, and ``kept`` marks the rows
     that carry it.  Texts without words, null ones included, have no
     shingles and are linked with nothing, and neither is a null key.  Equal
-    keys count as one document and get the same component.  Other columns
-    are ignored.
+    keys count as one document and get the same component; if their texts
+    differ, the smallest is compared with others.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
@@ -254,7 +266,8 @@ def group_duplicates(
     )
     pairs = _stored(_candidates(classes), "pairs")
     wanted = pairs.select("doc").union(pairs.select("hub")).distinct()
-    sets = _stored(_sets(texts.join(wanted.hint("shuffle_hash"), "doc", "left_semi"), size), "sets")
+    one_each = texts.where("doc is not null").groupBy("doc").agg(F.min("text").alias("text"))
+    sets = _stored(_sets(one_each.join(wanted.hint("shuffle_hash"), "doc", "left_semi"), size), "sets")
 
     first = _stored(connected_components(_links(pairs, sets, limit)), "first-components")
     late = connected_components(_late_links(pairs, first, sets, limit)).select(

@@ -32,6 +32,8 @@ from repopulse.session import scratch_dir, ship_package
 CAPACITY = 2048  # words
 PER_SOURCE = 4  # pieces of one source in a sequence
 SHARD_PIECES = 8192
+# A source or cluster is common if more than one piece in this many has it.
+COMMON_ONE_IN = 16
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,7 +55,13 @@ def best_fit(
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources)) if s is not None}
     shared = [c for c, n in Counter(clusters).items() if n > 1 and c is not None]
     cluster_bit = {c: 1 << i for i, c in enumerate(shared)}
-    room: list[tuple[int, int]] = []  # (words left, sequence), sorted
+    common_sources, common_clusters = (
+        sum(bit[v] for v, n in Counter(values).items() if v in bit and n * COMMON_ONE_IN > len(lengths))
+        for values, bit in ((sources, source_bit), (clusters, cluster_bit))
+    )
+    # (words left, sequence), sorted, by the common sources and clusters that
+    # a sequence takes no more of; a search passes over these as a whole.
+    rooms: dict[tuple[int, int], list[tuple[int, int]]] = {}
     # Per sequence: its clusters, and its sources by how often they occur.
     in_clusters: list[int] = []
     in_sources: list[list[int]] = []
@@ -61,11 +69,19 @@ def best_fit(
     for piece in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
         length = lengths[piece]
         source, cluster = source_bit.get(sources[piece], 0), cluster_bit.get(clusters[piece], 0)
-        at = bisect_left(room, (length, -1))
-        while at < len(room) and (in_clusters[room[at][1]] & cluster or in_sources[room[at][1]][-1] & source):
-            at += 1
-        if at < len(room):
-            left, sequence = room.pop(at)
+        found: list[tuple[tuple[int, int], list[tuple[int, int]]]] = []
+        for (full, taken), room in rooms.items():
+            if full & source or taken & cluster:
+                continue
+            at = bisect_left(room, (length, -1))
+            while at < len(room) and (in_clusters[room[at][1]] & cluster or in_sources[room[at][1]][-1] & source):
+                at += 1
+            if at < len(room):
+                found.append((room[at], room))
+        if found:
+            tightest, room = min(found, key=lambda f: f[0])
+            del room[bisect_left(room, tightest)]
+            left, sequence = tightest
         else:
             left, sequence = capacity, len(in_clusters)
             in_clusters.append(0)
@@ -77,7 +93,8 @@ def best_fit(
                 in_sources[sequence][i] |= source
                 break
         if left > length:
-            insort(room, (left - length, sequence))
+            kind = in_sources[sequence][-1] & common_sources, in_clusters[sequence] & common_clusters
+            insort(rooms.setdefault(kind, []), (left - length, sequence))
     return placed
 
 

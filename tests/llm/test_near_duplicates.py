@@ -70,3 +70,13 @@ def test_odd_rows(spark):
     assert found[1] == (0, 1) and found[2] == (0, 2) and found[3] == (0, 3)
     assert found[5][1] == found[6][1] == 5 and found[7] == (1, 7) and found[None][1] is None
     assert near_duplicates.group_duplicates(table.limit(0)).count() == 0
+
+
+def test_repeated_keys_have_one_set_each(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "hub long, doc long")
+    table = docs(spark, ["a b c d e f g h i j"] * 3, first_id=1)
+    sets = near_duplicates._sets(table.selectExpr("doc_id AS doc", "cast(text AS binary) AS text"), 5)
+    assert sorted(tuple(r) for r in near_duplicates._links(pairs, sets, 80).collect()) == [(1, 2), (1, 3)]
+    copies = table.union(table).union(table)
+    rows = near_duplicates.group_duplicates(copies).collect()
+    assert len(rows) == 9 and {r.component_id for r in rows} == {1}

@@ -71,3 +71,14 @@ def test_near_copies_never_share_a_sequence(spark, workdir):
     docs(spark, texts).write.parquet(f"{workdir}/documents.parquet")
     rows = packing.document_sequences_job(spark, workdir).collect()
     assert len(rows) == len({r.sequence_id for r in rows}) == 3
+
+
+def test_copies_of_near_texts_are_compared_once(spark):
+    """300 copies each of two near texts: one set per text, not one per copy."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join(words[:50] + ["edited"] + words[51:])]
+    table = docs(spark, [texts[i % 2] for i in range(600)])
+    groups = packing.near_copies(table).collect()
+    assert len(groups) == 2 and len({r.near for r in groups}) == 1
+    plan = packing.plan_sequences(table, near=packing.near_copies(table))
+    assert plan.count() == plan.select("sequence_id").distinct().count() == 600
