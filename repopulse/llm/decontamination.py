@@ -6,29 +6,35 @@ ending there that also stands in some item.  A document word is hit if it
 lies in such a passage of at least ``WINDOW`` words, or in a whole item that
 is shorter than that.
 
-Items are read in blocks of bounded size, each with an automaton of its own,
-so a large benchmark costs more passes over the documents in a row, never
-more memory.  Documents are not shuffled.
+Items are dealt into blocks of bounded size, stored in the shared scratch
+folder.  Tasks read a block there and build its automaton themselves, and
+results are stored between blocks, so a large benchmark costs more passes
+over the documents, never more memory.  Documents are not shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.words import lower_words, slices, word_places
-from repopulse.session import ship_package
+from repopulse.operators.row_numbers import unused_name
+from repopulse.session import scratch_dir, ship_package
+from repopulse.sinks.fs import arrow_filesystem
 
 WINDOW = 13
 # A document is contaminated if at least one word in this many is hit.
 COVERAGE = 20
 BLOCK_WORDS = 200_000
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class SuffixAutomaton:
@@ -161,26 +167,38 @@ def without(text: bytes, spans: list[list[int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _blocks(items: DataFrame, key: str, text: str, most_words: int) -> Iterator[list[tuple[object, list[bytes]]]]:
-    block, size = [], 0
-    rows = items.select(F.col(key).alias("item"), F.col(text).cast("binary").alias("text")).where("text is not null")
-    for row in rows.toLocalIterator():
-        words = lower_words(bytes(row["text"]))
-        if block and size + len(words) > most_words:
-            yield block
-            block, size = [], 0
-        block.append((None if row["item"] is None else str(row["item"]), words))
-        size += len(words)
-    yield block
+def _store_blocks(items: DataFrame, key: str, text: str, most_words: int) -> list[str]:
+    """Deal the items into folders of about ``most_words`` words; at least one folder."""
+    spark = items.sparkSession
+    folder = scratch_dir(spark, "benchmark-items")
+    rows = items.select(F.col(key).cast("string").alias("item"), F.col(text).cast("string").alias("text")).where("text is not null")
+    n_words = rows.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
+    blocks = max(1, -(-n_words // most_words))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+    dealt.repartition(blocks, "block").write.partitionBy("block").parquet(folder)
+    return [f"{folder}/block={i}" for i in range(blocks)]
+
+
+@lru_cache(maxsize=1)
+def automaton_of(folder: str, window: int) -> SuffixAutomaton:
+    """The automaton of a stored block; a Python process keeps the last one."""
+    filesystem, path = arrow_filesystem(folder)
+    files = filesystem.get_file_info(pa.fs.FileSelector(path, allow_not_found=True, recursive=True))
+    items = []
+    for file in sorted(f.path for f in files if f.path.endswith(".parquet")):
+        with filesystem.open_input_file(file) as source:
+            table = pa.parquet.read_table(source)
+        items += [(item, lower_words(text.encode())) for item, text in zip(table["item"].to_pylist(), table["text"].to_pylist())]
+    return SuffixAutomaton(items, window)
 
 
 def find_items(
     docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
-    window: int = WINDOW, block_words: int = BLOCK_WORDS,
+    window: int = WINDOW, block_words: int = BLOCK_WORDS, result: str = "found",
 ) -> DataFrame:
-    """``docs`` with a column ``found`` on the benchmark passages in each text.
+    """``docs`` with a column ``result`` on the benchmark passages in each text.
 
-    ``found`` has ``n_words``, ``spans`` (first word and end), ``n_hit``,
+    It has ``n_words``, ``spans`` (first word and end), ``n_hit``,
     ``items`` (keys as sorted strings) and ``rest``, the text with the spans
     cut out, or null if there are none.  A null text has no words.  Items
     without words match nothing; items with a null key cause hits but are not
@@ -199,15 +217,16 @@ def find_items(
         F.struct(*columns).alias("row"), F.col(columns[docs.columns.index(text)]).cast("binary").alias("text"),
         F.lit(None).cast(found_type).alias("found"),
     )
-    for block in _blocks(items, item_key, item_text, block_words):
-        automaton = spark.sparkContext.broadcast(SuffixAutomaton(block, window))
+    blocks = _store_blocks(items, item_key, item_text, block_words)
+    for block in blocks:
 
-        def search(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            automaton = automaton_of(block, window)
             for batch in slices(batches):
                 results = []
                 for data, before in zip(batch["text"].to_pylist(), batch["found"].to_pylist()):
                     words = lower_words(data)
-                    spans, keys = automaton.value.find(words)
+                    spans, keys = automaton.find(words)
                     if before:
                         spans = merged(spans + before["spans"])
                         keys = keys | set(before["items"])
@@ -219,8 +238,14 @@ def find_items(
                     [batch["row"], batch["text"], pa.array(results, found_arrow)], names=["row", "text", "found"]
                 )
 
-        out = out.mapInArrow(search, out.schema)
-    return out.select(*[F.col("row")[c].alias(name) for c, name in zip(columns, docs.columns)], "found")
+        schema = out.schema
+        out = out.mapInArrow(search, schema)
+        if block != blocks[-1]:
+            path = scratch_dir(spark, "passages-so-far")
+            out.write.parquet(path)
+            out = spark.read.schema(schema).parquet(path)
+    own = [F.col("row")[c].alias(name) for c, name in zip(columns, docs.columns)]
+    return out.select(*own, F.col("found").alias(result))
 
 
 def is_contaminated(found: str = "found", coverage: int = COVERAGE):
@@ -231,8 +256,9 @@ def is_contaminated(found: str = "found", coverage: int = COVERAGE):
 def remove_items(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without contaminated rows; passages below the coverage limit are
     cut out of the others, and texts without passages stay as they are."""
-    found = find_items(docs, items, text).where(~is_contaminated())
-    rest = F.coalesce(F.col("found")["rest"].cast("string"), F.col(text))
+    name = unused_name(docs, "found")
+    found = find_items(docs, items, text, result=name).where(~is_contaminated(name))
+    rest = F.coalesce(F.col(name)["rest"].cast("string"), F.col(text))
     return found.select(*[rest.alias(c) if c == text else F.col(c) for c in docs.columns])
 
 

@@ -14,6 +14,7 @@ consecutively; they are never suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -161,35 +162,60 @@ def rules() -> tuple[Rule, ...]:
     return tuple(found)
 
 
+def words_before(line: bytes, places: list[int]) -> list[int]:
+    """How many spaces stand before each of the ascending places."""
+    counts, at, count = [], 0, 0
+    for place in places:
+        count += line.count(b" ", at, place)
+        at = place
+        counts.append(count)
+    return counts
+
+
 def phrase_places(line: bytes) -> list[tuple[int, int, str]]:
     """(first word, words, label) of each fixed phrase; places may overlap."""
     places = []
     for phrase, label in PHRASES.items():
-        wanted = f" {phrase} ".encode()
-        at = line.find(wanted)
-        while at >= 0:
-            places.append((line.count(b" ", 0, at), phrase.count(" ") + 1, label))
-            at = line.find(wanted, at + 1)
+        found = [m.start() for m in re.finditer(f"(?= {phrase} )".encode(), line)]
+        places += [(word, phrase.count(" ") + 1, label) for word in words_before(line, found)]
     return sorted(places)
 
 
 def detections(line: bytes) -> list[tuple[int, int, str, float]]:
-    """(start, end, label, score) of the rule matches that no match of better
-    priority, or earlier and at least as long of the same rule, contains."""
+    """(start, end, label, score) of the rule matches that no match of a rule
+    with better priority contains."""
     kept: list[tuple[int, int, str, float]] = []
+    # Intervals accepted so far that lie in no other: both ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     present: dict[bytes, bool] = {}
     for rule in rules():
         for keyword in rule.keywords:
             if keyword not in present:
                 present[keyword] = keyword in line
         if any(present[keyword] for keyword in rule.keywords):
+            accepted = []
             for match in rule.pattern.finditer(line):
                 start, end = match.span()
-                if not any(a <= start and end <= b for a, b, _, _ in kept):
-                    kept.append((start, end, rule.label, rule.score))
+                at = bisect_right(starts, start)
+                if not at or ends[at - 1] < end:
+                    accepted.append((start, end))
+            if accepted:
+                kept += [(start, end, rule.label, rule.score) for start, end in accepted]
+                starts, ends = outermost(starts, ends, accepted)
     return kept
 
 
+def outermost(starts: list[int], ends: list[int], more: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """The intervals of both lists that lie in no other, as starts and ends."""
+    merged: list[tuple[int, int]] = []
+    # Of equal starts the longest comes first.
+    for start, end in sorted([*zip(starts, ends), *more], key=lambda i: (i[0], -i[1])):
+        if not merged or end > merged[-1][1]:
+            merged.append((start, end))
+    return [start for start, _ in merged], [end for _, end in merged]
+
+
 # Every rule and phrase holds one of these, so texts without them are done.
 SIGNS = (b"licen", b" cc", b"gpl", b"creative commons", b"rail", b"bsd", b"attribution", b"reserved", b"general public",
          b"released under", *{line.split(" | ")[2].encode() for line in TEXTS.strip().splitlines()})
@@ -203,6 +229,8 @@ def scan_text(text: bytes | None) -> dict:
     if any(sign in line for sign in SIGNS):
         places, found = phrase_places(line), detections(line)
     base = {label for _, _, label in places}
+    found.sort()
+    first_words = words_before(line, [start for start, _, _, _ in found])
     return {
         "n_words": len(words),
         "n_base": len(places),
@@ -212,8 +240,8 @@ def scan_text(text: bytes | None) -> dict:
         "labels": ",".join(sorted(base | {label for _, _, label, _ in found})),
         "score": max([PHRASE_SCORE if places else 0.0, *(score for _, _, _, score in found)]),
         "detections": [
-            {"label": label, "first_word": line.count(b" ", 0, start) - 1, "words": line.count(b" ", start, end) + 1}
-            for start, end, label, _ in sorted(found)
+            {"label": label, "first_word": first - 1, "words": line.count(b" ", start, end) + 1}
+            for first, (start, end, label, _) in zip(first_words, found)
         ],
     }
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm.words import slices
 from repopulse.operators.hot_keys import join_values
-from repopulse.operators.row_numbers import numbered
+from repopulse.operators.row_numbers import numbered, unused_name
 from repopulse.session import scratch_dir, ship_package
 from repopulse.sinks import fs
 
@@ -187,9 +187,10 @@ def redact(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
     Overlapping secrets are replaced once, under the kind that starts first.
     Repeated rows are redacted one by one.
     """
-    rows = numbered(docs, "_row")
-    found = scan_versions(rows, ledger, path="_row", text=text).where(F.size("findings") > 0).select(
-        "_row", F.col("findings").alias("_findings")
+    row, secrets = unused_name(docs, "row"), unused_name(docs, "secrets")
+    rows = numbered(docs, row)
+    found = scan_versions(rows, ledger, path=row, text=text).where(F.size("findings") > 0).select(
+        row, F.col("findings").alias(secrets)
     )
     # Walk over the sorted findings, keeping the text rebuilt so far and the
     # place up to which the original has been used.
@@ -204,10 +205,10 @@ def redact(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
         ))
 
     clean = F.aggregate(
-        "_findings", start, step,
+        secrets, start, step,
         lambda s: F.concat(s["done"], F.substring(F.col(text), (s["at"] + 1).cast("int"), F.length(text))),
     )
-    return rows.join(found.hint("shuffle_hash"), "_row", "left").select(*[
-        F.when(F.col("_findings").isNull(), F.col(c)).otherwise(clean).alias(c) if c == text else c
+    return rows.join(found.hint("shuffle_hash"), row, "left").select(*[
+        F.when(F.col(secrets).isNull(), F.col(c)).otherwise(clean).alias(c) if c == text else c
         for c in docs.columns
     ])

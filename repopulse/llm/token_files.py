@@ -34,8 +34,10 @@ LENGTH = 2048
 ROWS_PER_BATCH = 64
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-# Encoded words that a Python process remembers, about 200 bytes each.
+# Encoded words that a Python process remembers: their number, about 200
+# bytes each, and the longest, since text without white space is one word.
 KNOWN_WORDS = 1_500_000
+LONGEST_KNOWN = 64
 # New words are encoded this many at a time, with a character between them
 # that no other token holds.
 WORDS_AT_ONCE = 1_000
@@ -89,7 +91,11 @@ class Encoder:
         missing = set().union(*words).difference(self.known)
         if missing:
             self._learn(missing)
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        encoded = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        for word in missing:
+            if len(word) > LONGEST_KNOWN:
+                del self.known[word]
+        return encoded
 
 
 @cache

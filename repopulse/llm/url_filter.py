@@ -67,9 +67,12 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def settled(url: Column) -> Column:
-    """Where servers usually redirect an address to: https, the host without
-    ``www.`` or ``m.``, no fragment, tracking parameters, page suffix or
-    closing slash."""
+    """Where servers usually redirect an address to: https, the host in small
+    letters and without ``www.`` or ``m.``, no fragment, tracking parameters,
+    page suffix or closing slash."""
+    origin = F.regexp_extract(url, r"(?s)^([^/?#]*://[^/?#]*)", 1)
+    small = F.translate(origin, string.ascii_uppercase, string.ascii_lowercase)
+    url = F.concat(small, F.substr(url, F.length(origin) + 1))
     steps = (
         (r"(?s)#.*$", ""), (r"(?i)^http://", "https://"), (r"(?i)^https://(www|m)\.", "https://"),
         (rf"(?<=[?&])({TRACKING})=[^&]*(&|$)", ""), (r"[?&]$", ""), (r"(\.html?|/)(?=\?|$)", ""),

@@ -205,23 +205,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     segments_dir = scratch_dir(spark, "archive-segments")
     content.select(F.input_file_name(), F.col("value").cast("binary")).mapInArrow(read, SEGMENTS).write.option("compression", "zstd").parquet(segments_dir)
     segments = spark.read.schema(SEGMENTS).parquet(segments_dir)
-    whole = segments.where("number is null").drop("number", "total")
+    whole = segments.where("number is null").withColumn("blocks", F.array("block"))
     parts = F.array_sort(F.collect_list(F.struct("number", "block")))
     joined = (
         segments.where("number is not null").groupBy("origin")
         .agg(*[F.max(c).alias(c) for c in ("digest", "refers_to", "page", "total")], parts.alias("parts"))
-        .withColumn("block", F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["block"])))
-        .withColumn("block", F.when(
-            (F.length("block") == F.col("total")) & (F.element_at("parts", -1)["number"] == F.size("parts")), F.col("block")
+        .withColumn("length", F.aggregate("parts", F.lit(0).cast("long"), lambda done, part: done + F.length(part["block"])))
+        .withColumn("blocks", F.when(
+            (F.col("length") == F.col("total")) & (F.element_at("parts", -1)["number"] == F.size("parts")), F.col("parts.block")
         ).otherwise(F.raise_error(F.concat(F.lit("Segments are missing of "), F.col("origin")))))
-        .select("origin", F.lit("response").alias("type"), "digest", "refers_to", "page", "block")
+        .select("origin", F.lit("response").alias("type"), "digest", "refers_to", "page", "blocks")
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             payloads = []
-            for kind, block in zip(batch["type"].to_pylist(), batch["block"].to_pylist()):
-                head, _, body = block.partition(END)
+            for kind, blocks in zip(batch["type"].to_pylist(), batch["blocks"].to_pylist()):
+                head, _, body = b"".join(blocks).partition(END)
                 is_chunked = b"transfer-encoding: chunked" in head.lower()
                 payloads.append(None if kind == "revisit" else unchunked(body) if is_chunked else body)
             keys = [[None if v is None else unquote(v.strip("<>").removeprefix(IDENTITY)) for v in batch[c].to_pylist()]

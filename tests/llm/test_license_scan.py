@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -71,3 +72,18 @@ def test_odd_rows(spark):
 def test_usual_notices_and_licence_texts(text, label):
     found = license_scan.scan_text(text.encode())
     assert {d["label"] for d in found["detections"]} == {label} and found["score"] >= 0.5
+
+
+def test_detections_match_a_plain_search_for_containment():
+    parts = ["licensed under the apache license version 2 0", "mit license", "gnu general public license v3", "bsd 3 clause license",
+             "spdx license identifier mit", "apache", "and the", "released under the mit license"]
+    rng = random.Random(4)
+    for _ in range(40):
+        line = f" {' '.join(rng.choice(parts) for _ in range(12))} ".encode()
+        kept = []
+        for rule in license_scan.rules():
+            if any(keyword in line for keyword in rule.keywords):
+                for start, end in [m.span() for m in rule.pattern.finditer(line)]:
+                    if not any(a <= start and end <= b for a, b, _, _ in kept):
+                        kept.append((start, end, rule.label, rule.score))
+        assert license_scan.detections(line) == kept

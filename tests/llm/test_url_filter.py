@@ -1,3 +1,4 @@
+import random
 import re
 
 from repopulse.llm import url_filter
@@ -75,3 +76,25 @@ def test_odd_rows(spark):
     rows = url_filter.judge(pages, url_filter.page_links(pages)).collect()
     assert sorted(r.verdict for r in rows) == ["allow", "allow", "block"]
     assert url_filter.judge(pages.limit(0), url_filter.page_links(pages).limit(0)).count() == 0
+
+
+def test_mixed_case_hosts_are_one_address(spark):
+    """Random canonical links; verdicts as in a search through groups of addresses."""
+    rng = random.Random(6)
+    hosts = [f"{name}.{end}" for name in "abcdefgh" for end in ("com", "net", "org")]
+    mixed = lambda host: "".join(rng.choice([c, c.upper()]) for c in host)
+    rows = []
+    for i in range(60):
+        target = mixed(rng.choice(hosts))
+        rows.append((i, f"https://{rng.choice(hosts)}/fr/x", f'<link rel="canonical" href="HTTPS://{target}/fr/x"><body>' if i % 3 else None))
+    pages = spark.createDataFrame(rows, PAGES)
+    group = {host: {host} for host in hosts}
+    for _, url, html in rows:
+        if html:
+            both = group[url.split("/")[2]] | group[html.split("/")[2].lower()]
+            group |= {host: both for host in both}
+    for r in url_filter.judge(pages, url_filter.page_links(pages)).collect():
+        fetched = {url.split("/")[2] for _, url, _ in rows} | {html.split("/")[2].lower() for _, _, html in rows if html}
+        ends = {host.split(".")[1] for host in group[r.host] & fetched}
+        own = {"net": "block", "org": "allow"}.get(r.host.split(".")[1])
+        assert r.verdict == (own or ("block" if "net" in ends and "org" not in ends else "allow"))
