@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan
-from repopulse.operators.row_numbers import numbered
+from repopulse.operators.row_numbers import numbered, unused_name
 from repopulse.session import scratch_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rows = numbered(docs)
+    row = unused_name(docs, "row")
+    rows = numbered(docs, row)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
-    good = rows.select("row", "doc_id").join(labels, "doc_id", "left_semi").select("row", F.lit(1).alias("quality"))
-    rejected = quality_rules.judge(rows, good, key="row").where("not kept").select("row")
-    return rows.join(rejected.hint("shuffle_hash"), "row", "left_anti").select(docs.columns)
+    good = rows.select(row, "doc_id").join(labels.select("doc_id"), "doc_id", "left_semi").select(row, F.lit(1).alias("quality"))
+    rejected = quality_rules.judge(rows, good, key=row).where("not kept").select(row)
+    return rows.join(rejected.hint("shuffle_hash"), row, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,11 +32,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     alone, so repeated rows are duplicates, and different texts under one id
     are not.
     """
-    rows = numbered(docs)
-    groups = near_duplicates.group_duplicates(rows, key="row").select("row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    return rows.join(kept.select("row").hint("shuffle_hash"), "row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "row")
+    rows = numbered(docs, row)
+    groups = near_duplicates.group_duplicates(rows.select(row, "text"), key=row).select(row, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row"))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    return rows.join(kept.select(row).hint("shuffle_hash"), row, "left_semi").select(docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut documents into pieces and pack these into sequences."""
-    rows = numbered(docs)
+    rows = numbered(docs.select("doc_id", "text", "source"))
     packed = packing.packed_texts(rows, packing.plan_sequences(rows, key="row"), key="row", also=["doc_id"])
     return packed.select("doc_id", *[c for c in packed.columns if c not in ("doc_id", "row")])
 
