@@ -46,3 +46,18 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, table, f"{data_dir}/sf0.001").schema.simpleString() == table.schema.simpleString()
+
+
+def test_columns_with_clashing_names_keep_their_values(spark, workdir):
+    """Made-up text and password; the names are those that the stages use themselves."""
+    rng = random.Random(5)
+    texts = [f"{text(rng)} password=abcdefgh{i} end" for i in range(4)]
+    names = ["row", "_row", "found", "findings", "_findings", "secrets", "number", "key", "text_", "quality", "component_id"]
+    table = docs(spark, texts).selectExpr("*", *[f"concat('{name}', doc_id) AS {name}" for name in names])
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    spark.createDataFrame([(1, "nowhere")], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, table, workdir).collect()
+        assert len(rows) == 4
+        assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert corpus_pipeline.pack_sequences(spark, table, workdir).count() == 4
