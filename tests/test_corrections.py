@@ -12,6 +12,7 @@ from repopulse.operators import events
 from repopulse.plans import warehouse as wh
 from repopulse.plans.changed_archives import sync_changed_archives
 from repopulse.plans.erasure import erase_accounts
+from repopulse.plans.language_snapshot import apply_language_snapshot
 from repopulse.plans.widen import widen_raw_table
 from repopulse.sinks import raw as raw_sink
 from tests import fixtures
@@ -97,3 +98,24 @@ def test_misfit_in_a_new_field_names_the_day_and_changes_nothing(spark, workdir)
     with pytest.raises(Exception, match="2020-03-02"):
         widen_raw_table(spark, good, workdir, WIDER).collect()
     assert raw_sink.read_raw(spark, workdir).count() == 2
+
+
+def test_new_snapshot_rewrites_only_days_of_changed_repositories(spark, workdir):
+    create = events.create_events(fixtures.archive_events(spark))
+    old = fixtures.repo_langs(spark)
+    root, other = f"{workdir}/warehouse", f"{workdir}/other"
+    wh.build_warehouse(spark, create, old, root)
+    # The order of elements, repeats and elements without a name don't count; c/z and d/w change.
+    new = [("a/x", ["C", "Python", "C", None]), ("b/y", ["Python"]), ("c/z", ["Go"]), ("g/t", ["Go"])]
+    new = spark.createDataFrame([(n, [(lang, 1) for lang in langs]) for n, langs in new], schemas.REPO_LANGS)
+    wh.build_warehouse(spark, create, new, other)
+    want = _rows(wh.read(spark, other, wh.DAILY_LANGUAGE_ACTIVITY))
+    assert _rows(apply_language_snapshot(spark, new, root)) == {(*r, r[0] != day("2020-03-12")) for r in want}
+    assert _rows(wh.read(spark, root, wh.REPO_LANGUAGES)) == _rows(wh.read(spark, other, wh.REPO_LANGUAGES))
+    assert _rows(apply_language_snapshot(spark, new, root)) == {(*r, False) for r in want}
+
+
+def test_day_without_languages_left_is_emptied(spark, workdir):
+    create = events.create_events(fixtures.archive_events(spark))
+    wh.build_warehouse(spark, create, fixtures.repo_langs(spark), workdir)
+    assert _rows(apply_language_snapshot(spark, fixtures.repo_langs(spark).limit(0), workdir)) == set()
