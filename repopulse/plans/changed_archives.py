@@ -71,6 +71,7 @@ def sync_changed_archives(spark: SparkSession, events: DataFrame, listing: DataF
     Returns the daily fact; ``recomputed`` marks the rewritten days.
     """
     events_path, fact_path = f"{root}/events", f"{root}/daily_activity"
+    store.finish_replacements(spark, events_path)
     changed = _changed_files(listing, _versions(spark, root))
     day_name = F.coalesce(F.col("event_date").cast("string"), F.lit(fs.NULL_PARTITION))
     new_days = _rows_of(events, changed).groupBy(F.col("source_file").alias("file_name")).agg(
@@ -97,7 +98,7 @@ def sync_changed_archives(spark: SparkSession, events: DataFrame, listing: DataF
         )
         replaced = files.select(F.col("file_name").alias("source_file"))
         current = stored.join(replaced, "source_file", "left_anti").unionByName(_rows_of(events, files))
-        store.replace_days(spark, current, events_path, "event_date", days)
+        store.replace_from_itself(spark, current, events_path, ["event_date"], store.day_folders("event_date", days))
         current = store.read_stored(spark, events_path, EVENTS_SCHEMA, "event_date").where(
             store.in_days("event_date", days)
         )

@@ -28,6 +28,7 @@ def erase_accounts(spark: SparkSession, raw_path: str, root: str, accounts: Iter
     """
     accounts = sorted(set(accounts))
     flat_path = wh.table_path(root, wh.FLAT_EVENTS)
+    store.finish_replacements(spark, flat_path)
     flat = store.read_stored(spark, flat_path, schemas.FLAT_EVENTS, "event_date", keep_partition=True)
     erased = F.coalesce(F.col("actor_id").isin(accounts), F.lit(False))
     days = {r.event_date for r in flat.where(erased).select("event_date").distinct().collect()}
@@ -41,7 +42,8 @@ def erase_accounts(spark: SparkSession, raw_path: str, root: str, accounts: Iter
             store.replace_days(
                 spark, fact, wh.table_path(root, table), "report_date", days, wh.COLUMN_DESCRIPTIONS[table], small=True
             )
-        store.replace_days(spark, kept, flat_path, "event_date", days, wh.COLUMN_DESCRIPTIONS[wh.FLAT_EVENTS])
+        kept = store.with_comments(kept, wh.COLUMN_DESCRIPTIONS[wh.FLAT_EVENTS])
+        store.replace_from_itself(spark, kept, flat_path, ["event_date"], store.day_folders("event_date", days))
     raw_sink.erase_rows(spark, raw_path, F.col("actor.id").isin(accounts))
 
     left = {

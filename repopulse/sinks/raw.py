@@ -115,6 +115,7 @@ def load(
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"Unknown load mode: {mode}")
+    store.finish_replacements(spark, path)
     declared = {T.as_date(d) for d in source_days} if source_days is not None else set()
     rows_before = read_raw(spark, path).count()
     # Without declared days the batch's days are unknown until written, so
@@ -167,18 +168,15 @@ def _folder(path: str, event_day: dt.date | None, source_day: dt.date | None) ->
 def erase_rows(spark: SparkSession, path: str, erased: Column, schema: StructType = schemas.EVENT) -> int:
     """Remove the rows for which ``erased`` holds; returns the partitions rewritten.
 
-    Partitions without such a row are neither read whole nor written.
+    Partitions without such a row are neither read whole nor written.  A
+    removal that was cut off loses no other row: the next write to the table,
+    or the same call again, completes it.
     """
+    store.finish_replacements(spark, path)
     table = read_raw(spark, path, schema)
-    key = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(fs.NULL_PARTITION)) for c in PARTITIONS])
-    touched = {r.key for r in table.where(erased).select(key.alias("key")).distinct().collect()}
-    if not touched:
-        return 0
-    kept = table.where(key.isin(sorted(touched)) & ~F.coalesce(erased, F.lit(False)))
-    obs = Observation()
-    balanced = store.balanced(kept, PARTITIONS).observe(obs, F.collect_set(key).alias("parts"))
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path)
-    for left_empty in touched - set(store.observed_metrics(obs, kept).get("parts") or []):
-        event_day, source_day = left_empty.split("/")
-        store.empty_partition(spark, f"{path}/event_date={event_day}/source_date={source_day}", schema)
+    folder = store.partition_folder(PARTITIONS)
+    touched = {r.folder for r in table.where(erased).select(folder.alias("folder")).distinct().collect()}
+    if touched:
+        kept = table.where(folder.isin(sorted(touched)) & ~F.coalesce(erased, F.lit(False)))
+        store.replace_from_itself(spark, kept, path, PARTITIONS, touched)
     return len(touched)

@@ -4,11 +4,17 @@ Parquet has no MERGE, so incremental refreshes replace whole partitions
 with dynamic partition overwrite.  Dynamic overwrite leaves a partition
 alone when the new data has no rows for it, so after each write the
 stale partitions in the refreshed range are overwritten with no rows.
+
+An overwrite removes a partition's old files before it moves the new ones in.
+Where the new rows come from the table itself, they are therefore stored
+beside the table first (see :func:`replace_from_itself`), and whichever write
+to the table comes next finishes a replacement that was cut off.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -115,6 +121,7 @@ def write_partitioned(
     With ``day_of``, the partition column is derived as the UTC day of that
     timestamp column.  ``small`` marks tables with a few rows per partition.
     """
+    finish_replacements(df.sparkSession, path)
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(balanced(with_comments(df, comments), [partition_col], small), partition_col)
@@ -148,6 +155,7 @@ def replace_partitions(
     not write are emptied, so a recomputed day that lost all its rows does
     not linger.  Reruns with the same input leave the same table.
     """
+    finish_replacements(spark, path)
     if day_of is not None:
         df = df.withColumn(partition_col, T.day(day_of))
     df, obs = _observed(balanced(with_comments(df, comments), [partition_col], small), partition_col)
@@ -173,8 +181,8 @@ def replace_days(
 ) -> WriteResult:
     """Replace exactly the partitions of ``days`` by the rows of ``df``.
 
-    ``None`` stands for the NULL day.  ``df`` may be read from the same table:
-    its partitions are swapped only after all rows are written.
+    ``None`` stands for the NULL day.  Rows read from the same table belong
+    in :func:`replace_from_itself`.
     """
     result = replace_partitions(spark, df, path, partition_col, comments=comments, small=small)
     stored = set(fs.partition_values(spark, path, partition_col))
@@ -184,6 +192,69 @@ def replace_days(
     return result
 
 
+def partition_folder(partition_cols: list[str]) -> Column:
+    """The folder of a row below its table, such as ``event_date=2020-03-01``."""
+    return F.concat_ws("/", *[
+        F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(fs.NULL_PARTITION))) for c in partition_cols
+    ])
+
+
+def day_folders(partition_col: str, days: Iterable[dt.date | None]) -> set[str]:
+    """The partition folders of ``days``; ``None`` stands for the NULL day."""
+    return {f"{partition_col}={fs.NULL_PARTITION if d is None else d.isoformat()}" for d in days}
+
+
+def _replacements(path: str) -> str:
+    return f"{path.rstrip('/')}_replacements"
+
+
+def replace_from_itself(
+    spark: SparkSession, rows: DataFrame, path: str, partition_cols: list[str], folders: Iterable[str]
+) -> None:
+    """Replace the partitions ``folders`` of a table by ``rows``, which were read from it.
+
+    The rows are stored beside the table before it is touched.  When the job
+    is stopped before that is complete, the table is as it was; when it is
+    stopped later, :func:`finish_replacements` completes it.
+    """
+    kept = f"{_replacements(path)}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{kept}/rows")
+    spark.createDataFrame([(f,) for f in sorted(folders)], "folder string").write.parquet(f"{kept}/folders")
+    fs.mkdirs(spark, f"{kept}/ready")
+    _put_in_place(spark, kept, path, partition_cols)
+    # Without the mark nobody takes up what is left while the rest is removed.
+    fs.delete(spark, f"{kept}/ready")
+    fs.delete(spark, kept)
+
+
+def _put_in_place(spark: SparkSession, kept: str, path: str, partition_cols: list[str]) -> None:
+    rows = spark.read.parquet(f"{kept}/rows")
+    obs = Observation()
+    observed = balanced(rows, partition_cols).observe(obs, F.collect_set(partition_folder(partition_cols)).alias("parts"))
+    with many_writers(spark):
+        observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    folders = {r.folder for r in spark.read.parquet(f"{kept}/folders").collect()}
+    for left_empty in folders - set(observed_metrics(obs, rows).get("parts") or []):
+        empty_partition(spark, f"{path}/{left_empty}", rows.drop(*partition_cols).schema)
+    fs.mkdirs(spark, f"{kept}/done")
+
+
+def finish_replacements(spark: SparkSession, path: str) -> int:
+    """Complete replacements of the table at ``path`` that were cut off; returns their number.
+
+    Their stored rows stay beside the table, marked as done.
+    """
+    finished = 0
+    for entry in fs.list_dir(spark, _replacements(path)):
+        names = {e.name for e in fs.list_dir(spark, entry.path)}
+        if "ready" in names and "done" not in names:
+            first = spark.read.parquet(f"{entry.path}/folders").first()
+            columns = [level.split("=")[0] for level in first.folder.split("/")]
+            _put_in_place(spark, entry.path, path, columns)
+            finished += 1
+    return finished
+
+
 def empty_partition(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Overwrite one partition folder with no rows."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
