@@ -93,6 +93,22 @@ def partition_values(spark: SparkSession, table_path: str, column: str) -> list[
     return values
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a partitioned table into the same partitions of another.
+
+    Each file moves at once.  When the move is cut off, calling it again moves the rest.
+    """
+    for folder in list_dir(spark, source):
+        if folder.is_dir and "=" in folder.name:
+            move_files(spark, folder.path, f"{target}/{folder.name}")
+    files = data_files(spark, source)
+    if files:
+        mkdirs(spark, target)
+    for file in files:
+        if not rename(spark, file.path, f"{target}/{file.name}"):
+            raise OSError(f"Could not move {file.path} to {target}")
+
+
 def unescape(value: str) -> str:
     """Undo the %XX escaping Spark applies to partition folder names."""
     from urllib.parse import unquote

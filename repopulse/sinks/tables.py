@@ -27,6 +27,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from repopulse.functions import time as T
 from repopulse.sinks import fs
 
+# A column that deals the rows of a partition to its files; it is not stored.
+FILE = "_file"
 LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -215,7 +217,8 @@ def replace_from_itself(
 
     The rows are stored beside the table before it is touched.  When the job
     is stopped before that is complete, the table is as it was; when it is
-    stopped later, :func:`finish_replacements` completes it.
+    stopped later, :func:`finish_replacements` completes it.  Rows may carry
+    the column ``FILE``: those of a partition with the same value share a file.
     """
     kept = f"{_replacements(path)}/{uuid.uuid4().hex}"
     rows.write.parquet(f"{kept}/rows")
@@ -229,8 +232,12 @@ def replace_from_itself(
 
 def _put_in_place(spark: SparkSession, kept: str, path: str, partition_cols: list[str]) -> None:
     rows = spark.read.parquet(f"{kept}/rows")
+    if FILE in rows.columns:
+        rows = balanced(rows, [*partition_cols, FILE], small=True).drop(FILE)
+    else:
+        rows = balanced(rows, partition_cols)
     obs = Observation()
-    observed = balanced(rows, partition_cols).observe(obs, F.collect_set(partition_folder(partition_cols)).alias("parts"))
+    observed = rows.observe(obs, F.collect_set(partition_folder(partition_cols)).alias("parts"))
     with many_writers(spark):
         observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
     folders = {r.folder for r in spark.read.parquet(f"{kept}/folders").collect()}
