@@ -73,7 +73,7 @@ def _pass_on(state: DataFrame, works: DataFrame, endorses: DataFrame, damping: f
 
 
 def repo_influence(
-    loaded: DataFrame, damping: float = 0.85, tolerance: float = 2e-4, slice_links: int = SLICE_LINKS
+    loaded: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, slice_links: int = SLICE_LINKS
 ) -> DataFrame:
     """Score of every repository; the scores are positive and sum to 1.
 
