@@ -15,9 +15,10 @@ read.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -38,18 +39,33 @@ VOCABULARY = "word_bpe_49k.json"
 # bytes each, and the longest, since text without white space is one word.
 KNOWN_WORDS = 1_500_000
 LONGEST_KNOWN = 64
-# New words are encoded this many at a time, with a character between them
-# that no other token holds.
-WORDS_AT_ONCE = 1_000
-BETWEEN = "\x00"
+# ASCII punctuation that is a piece of its own after a letter: all but the apostrophe.
+MARKS = string.punctuation.replace("'", "").encode()
+# Below this character, letters next to each other are never composed into one.
+FIRST_COMPOSED = 0x1100
 
 
-class Encoder:
+class Letters(dict[int, str]):
+    """What the model reads for each letter; a space for characters that depend on their neighbours."""
+
+    def __init__(self, normalize: Callable[[str], str], pieces: Callable[[str], list]):
+        self.normalize, self.pieces = normalize, pieces
+
+    def __missing__(self, code: int) -> str:
+        letter = self.normalize(chr(code))
+        pieces = self.pieces(letter) if letter.isalpha() and code < FIRST_COMPOSED else []
+        self[code] = pieces[0][0] if len(pieces) == 1 else " "
+        return self[code]
+
+
+class Encoder(dict[bytes, bytes]):
     """Encodes texts as little-endian ids, of 16 bits if the vocabulary allows it.
 
     For tokenizers that never join text across white space, which lets each
-    different word be encoded once.  A comma or full stop after a letter is
-    always a token of its own, so it is set apart too.
+    different word be encoded once; the dictionary holds the known ones.  They
+    must also take letters that stand together as one piece, without the marks
+    after them.  Such a piece goes straight to the model, which is several
+    times faster; other words go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -57,45 +73,30 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, self.kind)
-
-    def _learn(self, words: set[bytes]) -> None:
-        marked = {w for w in words if w[-1:] in b".," and w[-2:-1].isalpha()}
-        plain = (words - marked) | {w[:-1] for w in marked} | {b".", b","}
-        new = [w for w in plain if w not in self.known]
-        alone = [w for w in new if BETWEEN.encode() in w]
-        for word in alone:
-            self.known[word] = self._ids(word.decode(errors="replace")).tobytes()
-        new = [w for w in new if w not in self.known]
-        (between,) = self._ids(BETWEEN)
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            some = new[start:start + WORDS_AT_ONCE]
-            ids = self._ids(f" {BETWEEN} ".encode().join(some).decode(errors="replace"))
-            stops = [*np.flatnonzero(ids == between).tolist(), len(ids)]
-            data, size, at = ids.tobytes(), self.kind.itemsize, 0
-            for word, stop in zip(some, stops, strict=True):
-                self.known[word] = data[size * at:size * stop]
-                at = stop + 1
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        self.model, normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.letters = Letters(normalizer.normalize_str if normalizer else str, self.tokenizer.pre_tokenizer.pre_tokenize_str)
+        size = 1 + max(self.tokenizer.get_vocab().values())
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.stored = [number.tobytes() for number in np.arange(size, dtype=self.kind)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        head = word.rstrip(MARKS)
+        piece = head.decode(errors="replace").translate(self.letters)
+        if not piece or " " in piece:
+            (found,) = self.tokenizer.encode_batch_fast([word.decode(errors="replace")], add_special_tokens=False)
+            ids = np.array(found.ids, self.kind).tobytes()
+        elif len(head) < len(word):
+            ids = self[head] + self[word[len(head):]]
+        else:
+            ids = b"".join([self.stored[token.id] for token in self.model.tokenize(piece)])
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        words = [text.split() if text else [] for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        missing = set().union(*words).difference(self.known)
-        if missing:
-            self._learn(missing)
-        encoded = [b"".join(map(self.known.__getitem__, own)) for own in words]
-        for word in missing:
-            if len(word) > LONGEST_KNOWN:
-                del self.known[word]
-        return encoded
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.split())) if text else b"" for text in texts]
 
 
 @cache

@@ -1,5 +1,7 @@
 import os
+import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,31 @@ def test_unusual_texts(spark, workdir, vocabulary):
     check(spark, docs(spark, texts), f"{workdir}/t", vocabulary, length=8)
 
 
+def test_words_are_encoded_as_in_whole_texts(vocabulary):
+    """Made-up words of characters that change, join or split next to others."""
+    tokenizer, encoder = Tokenizer.from_file(vocabulary), token_files.Encoder(vocabulary)
+    rng = random.Random(1)
+    characters = [*"aBstT'.,$<|>7", *"éÉßΣςİǅŉﬁªй中가", "\u0301", "\u0331", "\u1100", "\u1161", "\u0374", "\u212b", "\u0e33"]
+    words = ["".join(rng.choices(characters, k=rng.randrange(1, 7))) for _ in range(20_000)]
+    for start in range(0, len(words), 100):
+        text = " ".join([*words[start:start + 100], "<|ENDOFTEXT|> x<|endoftext|>. don't."])
+        (found,) = encoder.encode([text.encode()])
+        assert np.frombuffer(found, encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_of_letters_skip_the_slow_steps(vocabulary):
+    encoder, texts = token_files.Encoder(vocabulary), []
+
+    def encode(some, **settings):
+        texts.extend(some)
+        return tokenizer.encode_batch_fast(some, **settings)
+
+    tokenizer = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+    encoder.encode(["Été, words of letters. And words; a1".encode()])
+    assert sorted(texts) == [",", ".", ";", "a1"]
+
+
 def test_files_hold_rows_of_equal_length_without_copying(spark, workdir, vocabulary):
     token_files.write_tokens(docs(spark, ["a b c d e f g"] * 3), f"{workdir}/t", vocabulary, length=16)
     total = 0
