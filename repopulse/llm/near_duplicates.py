@@ -42,6 +42,9 @@ BLOCK_OUTSIDE = 1 << 20
 # Partners of a document that are compared with it in one task.
 PARTNERS = 1 << 10
 
+# Bits of the filter that texts pass before they are shuffled: 4 MB.
+FILTER_BITS = 1 << 25
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = (0x85EBCA6B, 0xC2B2AE35)
 _SECOND = (0xCC9E2D51, 0x1B873593)
@@ -74,7 +77,8 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     total = np.zeros(count, np.uint64)
     for i in range(min(size, len(words))):
         total = total * _ODD + hashes[i:i + count]
-    return np.unique(_mix64(total))
+    found = np.sort(_mix64(total))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
@@ -141,6 +145,22 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``keys``, and a few others.
+
+    A filter of fixed size, made of one bit per key, spares most other rows
+    the shuffle of an exact join.
+    """
+    slot = 1 + F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bucket, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = keys.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("_bucket", bucket).join(F.broadcast(bitmaps), "_bucket")
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+    )
+
+
 def _candidates(classes: DataFrame) -> DataFrame:
     """Pairs ``(hub, doc)``: within each group of documents that agree in a
     band, every member with the one that shares bands with the most others."""
@@ -266,11 +286,14 @@ def group_duplicates(
     )
     pairs = _stored(_candidates(classes), "pairs")
     wanted = pairs.select("doc").union(pairs.select("hub")).distinct()
-    one_each = texts.where("doc is not null").groupBy("doc").agg(F.min("text").alias("text"))
+    one_each = _likely(texts.where("doc is not null"), wanted, "doc").groupBy("doc").agg(F.min("text").alias("text"))
     sets = _stored(_sets(one_each.join(wanted.hint("shuffle_hash"), "doc", "left_semi"), size), "sets")
 
-    first = _stored(connected_components(_links(pairs, sets, limit)), "first-components")
-    late = connected_components(_late_links(pairs, first, sets, limit)).select(
+    # Links are stored, since components read them more than once.
+    links = _stored(_links(pairs, sets, limit), "links")
+    first = _stored(connected_components(links), "first-components")
+    late_links = _stored(_late_links(pairs, first, sets, limit), "late-links")
+    late = connected_components(late_links).select(
         F.col("node").alias("component"), F.col("component").alias("joined")
     )
     joined = classes.select("content", F.col("doc").alias("node")).join(first, "node", "left").select(

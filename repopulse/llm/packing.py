@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
 import xxhash
@@ -35,16 +36,21 @@ SHARD_PIECES = 8192
 # A source or cluster is common if more than one piece in this many has it.
 COMMON_ONE_IN = 16
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+@cache
+def _full_piece(capacity: int) -> re.Pattern[str]:
+    """So many words, up to the start of the next one."""
+    blank = r"\x20\x09-\x0D"
+    return re.compile(rf"[{blank}]*+(?:[^{blank}]++[{blank}]++){{{capacity}}}+(?=[^{blank}])")
 
 
 def cut(text: str, capacity: int) -> list[tuple[int, int, int]]:
     """Pieces (start, stop, words) of a text, in code points; together they are
     the whole text, and every piece but the first begins with a word."""
-    starts = [m.start() for m in WORD.finditer(text)]
-    bounds = [0, *starts[capacity::capacity], len(text)]
-    words = [min(capacity, len(starts) - i) for i in range(0, max(1, len(starts)), capacity)]
-    return list(zip(bounds, bounds[1:], words))
+    pieces, start = [], 0
+    while full := _full_piece(capacity).match(text, start):
+        pieces.append((start, full.end(), capacity))
+        start = full.end()
+    return [*pieces, (start, len(text), len(blank_words(text[start:].encode())))]
 
 
 def best_fit(

@@ -72,6 +72,31 @@ def test_odd_rows(spark):
     assert near_duplicates.group_duplicates(table.limit(0)).count() == 0
 
 
+def test_links_are_computed_once(spark, monkeypatch):
+    """Components read their links several times, so these must come from storage."""
+    plans, find = [], near_duplicates.connected_components
+
+    def watched(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return find(edges)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", watched)
+    words = [f"w{i}" for i in range(100)]
+    table = docs(spark, [" ".join(words[:50] + [f"edit{i}"] + words[51:]) for i in range(3)])
+    assert len({component for _, component in components(table).values()}) == 1
+    assert len(plans) == 2
+    assert not any("Join" in plan or "Exchange" in plan or "InArrow" in plan for plan in plans)
+
+
+def test_filter_keeps_all_wanted_rows_and_few_others(spark):
+    for kind in ("long", "string"):
+        rows = spark.range(20_000).selectExpr(f"cast(id - 5000 AS {kind}) AS doc", "id")
+        keys = rows.where("id % 10 = 0").select("doc")
+        found = {r.id for r in near_duplicates._likely(rows, keys, "doc").collect()}
+        assert found >= set(range(0, 20_000, 10)) and len(found) < 2_100
+        assert near_duplicates._likely(rows, keys.limit(0), "doc").count() == 0
+
+
 def test_repeated_keys_have_one_set_each(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3)], "hub long, doc long")
     table = docs(spark, ["a b c d e f g h i j"] * 3, first_id=1)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 from repopulse.llm import packing
@@ -34,6 +35,19 @@ def test_search_finds_the_tightest_compatible_sequence():
         assert {i: s for i, (s, _) in enumerate(placed)} == plain_best_fit(lengths, sources, clusters, 100, 2)
 
 
+def test_cuts_are_at_every_so_many_words():
+    rng = random.Random(2)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "é", "\u00a0", "\x1c", " ", "\n"], k=rng.randrange(40)))
+        capacity = rng.randrange(1, 5)
+        starts = [m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+        bounds = [0, *starts[capacity::capacity], len(text)]
+        pieces = packing.cut(text, capacity)
+        assert [p[:2] for p in pieces] == list(zip(bounds, bounds[1:]))
+        assert [p[2] for p in pieces[:-1]] == [capacity] * (len(pieces) - 1)
+        assert sum(p[2] for p in pieces) == len(starts)
+
+
 def test_pieces_restore_texts_and_sequences_obey_the_rules(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     texts = {r.doc_id: (r.text, r.source) for r in table.collect()}
